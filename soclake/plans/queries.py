@@ -158,7 +158,8 @@ def triage(spark, tables_dir):
     """Run the batch triage job (writes every table) and return the accepted alerts."""
     t = _t(spark, tables_dir)
     paths = TriagePaths(new_run_dir(spark, "triage"))
-    run_triage(spark, t.alert_inbox, t.intel_responses, t.alert_store, paths)
+    current = jobs.write_intel(spark, intel.refresh_intel(t.intel_responses), paths.intel)
+    run_triage(spark, t.alert_inbox, current, t.alert_store, paths)
     return scoring.triage_view(spark.read.parquet(f"{paths.stage}/batch=0"))
 
 
@@ -462,3 +463,49 @@ def audit_timeline(spark, tables_dir):
 
 def audit_retention(spark, tables_dir):
     return audit.audit_retention(_t(spark, tables_dir).audit_trail)
+
+
+# ---- streaming ------------------------------------------------------------
+
+def _path(tables_dir: str, name: str) -> str:
+    from soclake.sources.tables import table_path
+    return table_path(tables_dir, name)
+
+
+def stream_triage(spark, tables_dir):
+    from soclake.streaming.triage_stream import stream_triage as run
+    t = _t(spark, tables_dir)
+    return run(spark, _path(tables_dir, "alert_inbox"), t.intel_responses, t.alert_store,
+               new_run_dir(spark, "stream-triage")).select(*scoring.TRIAGE_COLUMNS)
+
+
+def stream_dedup(spark, tables_dir):
+    from soclake.streaming.triage_stream import stream_dedup as run
+    t = _t(spark, tables_dir)
+    return run(spark, _path(tables_dir, "alert_inbox"), t.alert_store, new_run_dir(spark, "stream-dedup"))
+
+
+def stream_dedup_windowed(spark, tables_dir):
+    from soclake.streaming.triage_stream import stream_dedup_windowed as run
+    _t(spark, tables_dir)
+    return run(spark, _path(tables_dir, "alert_inbox"), new_run_dir(spark, "stream-windowed"))
+
+
+def stream_dashboard(spark, tables_dir):
+    from soclake.streaming.dashboard_stream import stream_dashboard as run
+    t = _t(spark, tables_dir)
+    return run(spark, _path(tables_dir, "alert_inbox"), t.intel_responses, t.alert_store,
+               new_run_dir(spark, "stream-dashboard"))
+
+
+def stream_incident_state(spark, tables_dir):
+    from soclake.streaming.incident_stream import stream_incident_state as run
+    t = _t(spark, tables_dir)
+    return run(spark, _path(tables_dir, "incident_commands"), t.incident_store, new_run_dir(spark, "stream-incidents"),
+               existing_activity=t.incident_log)
+
+
+def stream_intel_refresh(spark, tables_dir):
+    from soclake.streaming.intel_stream import stream_intel_refresh as run
+    _t(spark, tables_dir)
+    return run(spark, _path(tables_dir, "intel_responses"), new_run_dir(spark, "stream-intel"))

@@ -104,13 +104,15 @@ class TriagePaths:
     def quarantine(self): return f"{self.root}/quarantine"
     @property
     def stage(self): return f"{self.root}/_stage"
+    @property
+    def intel(self): return f"{self.root}/intel_current"
 
 
 ALERT_TABLE_COLUMNS = ("alert_id", "seq", "alert_type", "severity", "source_ip", "attacker_ip", "risk_score",
                        "risk_level", "action_taken", "status", "created_at")
 
 
-def run_triage(spark: SparkSession, inbox: DataFrame, intel: DataFrame, stored_alerts: DataFrame,
+def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame, stored_alerts: DataFrame,
                paths: TriagePaths, batch_id: str = "0", existing_incidents: DataFrame | None = None,
                existing_activity: DataFrame | None = None) -> dict:
     """Run triage over one batch and write every table; returns row counts.
@@ -119,7 +121,7 @@ def run_triage(spark: SparkSession, inbox: DataFrame, intel: DataFrame, stored_a
     every sink reads that copy, so the inbox is parsed and the feeds joined
     only once, and a lost executor recomputes from the stage, not the inbox.
     """
-    frames = triage_tables(inbox, intel, stored_alerts)
+    frames = triage_frames(inbox, intel_current, stored_alerts)
     stage = f"{paths.stage}/batch={batch_id}"
     frames.wide.drop("payload").write.mode("overwrite").parquet(stage)
     wide = spark.read.parquet(stage)
