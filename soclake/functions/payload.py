@@ -30,7 +30,7 @@ PAYLOAD_SCHEMA = T.StructType(
     + [T.StructField(_CORRUPT, T.StringType())]
 )
 
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+_JSON_WS = " \t\n\r"
 
 
 def parse_payload(payload: Column) -> Column:
@@ -44,7 +44,8 @@ def is_malformed(payload: Column, parsed: Column) -> Column:
         payload.isNull()
         | parsed.isNull()
         | parsed[_CORRUPT].isNotNull()
-        | ~payload.rlike(_OBJECT_SHAPE)
+        | (F.substring(F.ltrim(payload, F.lit(_JSON_WS)), 1, 1) != F.lit("{"))
+        | (F.substring(F.rtrim(payload, F.lit(_JSON_WS)), -1, 1) != F.lit("}"))
     )
 
 

@@ -18,8 +18,13 @@ from soclake.functions.text import is_blank, strip_ws
 
 
 def parse_inbox(inbox: DataFrame, fields=P.SUPERSET_FIELDS) -> DataFrame:
-    """Inbox rows with ``malformed`` and the requested payload fields as text."""
-    staged = inbox.withColumn("_p", P.parse_payload(F.col("payload"))).withColumn(
+    """Inbox rows with ``malformed`` and the requested payload fields as text.
+
+    The body is parsed inside a one-element ``explode``: a generator output
+    cannot be inlined, so filters on parsed fields (quarantine, dedup) are not
+    rewritten into repeated ``from_json`` calls and each body is parsed once.
+    """
+    staged = inbox.select("*", F.explode(F.array(P.parse_payload(F.col("payload")))).alias("_p")).withColumn(
         "malformed", P.is_malformed(F.col("payload"), F.col("_p"))
     )
     return staged.select(

@@ -117,13 +117,26 @@ def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame,
                existing_activity: DataFrame | None = None) -> dict:
     """Run triage over one batch and write every table; returns row counts.
 
-    The scored alerts are written once to a stage folder for this batch and
-    every sink reads that copy, so the inbox is parsed and the feeds joined
-    only once, and a lost executor recomputes from the stage, not the inbox.
+    The inbox is parsed once into a compact staged table (core fields, and the
+    raw body only for rejected rows). Quarantine, deduplication and the counts
+    read that copy; the scored alerts are staged once more and every sink
+    reads them, so a lost executor recomputes from a stage, not the inbox.
     """
-    frames = triage_frames(inbox, intel_current, stored_alerts)
+    parsed_path = f"{paths.stage}_parsed/batch={batch_id}"
+    parsed = ingest.with_reasons(ingest.parse_inbox(inbox.select("seq", "received_at", "payload"), P.CORE_FIELDS))
+    rejected = F.size("reasons") > 0
+    parsed.select("seq", "received_at", F.when(rejected, F.col("payload")).alias("payload"), "malformed",
+                  *P.CORE_FIELDS, "reasons").write.mode("overwrite").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+
+    writers.write_batch(parsed.filter(rejected).select("seq", "received_at", "payload", "reasons"),
+                        paths.quarantine, batch_id)
+
+    cands = parsed.filter(~rejected)
+    firsts = ingest.first_per_id(cands, stored_alerts)
+    wide = score_alerts(ingest.kept_rows(cands, firsts), intel_current)
     stage = f"{paths.stage}/batch={batch_id}"
-    frames.wide.drop("payload").write.mode("overwrite").parquet(stage)
+    wide.drop("payload", "reasons").write.mode("overwrite").parquet(stage)
     wide = spark.read.parquet(stage)
     triaged = triage_view(wide)
 
@@ -142,19 +155,11 @@ def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame,
     writers.write_batch(activity, paths.activity, batch_id, day_of="created_at")
 
     writers.write_batch(action_outbox(triaged), paths.outbox, batch_id)
-    writers.write_batch(frames.quarantine, paths.quarantine, batch_id)
-
-    counts = ingest_counts(frames.parsed, frames.firsts, wide)
-    return counts
-
 
-def ingest_counts(parsed: DataFrame, firsts: DataFrame, accepted: DataFrame) -> dict:
-    total = parsed.count()
-    rejected = parsed.filter(
-        F.col("malformed") | F.col("alert_id").isNull() | F.col("alert_type").isNull() | F.col("source_ip").isNull()
-    ).count()
-    kept = accepted.count()
-    return {"inbox": total, "accepted": kept, "quarantined": rejected, "duplicates": total - kept - rejected}
+    c = parsed.agg(F.count(F.lit(1)).alias("inbox"), F.count_if(rejected).alias("quarantined")).first()
+    accepted = wide.count()
+    return {"inbox": c["inbox"], "accepted": accepted, "quarantined": c["quarantined"],
+            "duplicates": c["inbox"] - accepted - c["quarantined"]}
 
 
 def with_activity_ids(rows: DataFrame, existing: DataFrame | None, step_col: str | None = None) -> DataFrame:
