@@ -54,3 +54,21 @@ def alert_delete(alerts: DataFrame, cmds: DataFrame) -> DataFrame:
 def alerts_lookup(alerts: DataFrame, cmds: DataFrame) -> DataFrame:
     req = cmds.select("alert_id").distinct()
     return alerts.join(req, "alert_id", "left_semi").select(*ALERT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the alert command folds.
+_LAST_VALUE_SQL = ("SELECT alert_id, arg_max(value, seq) AS v FROM (SELECT DISTINCT seq, alert_id, op, value "
+                   "FROM alert_commands) WHERE op = '{op}' AND value IS NOT NULL GROUP BY alert_id")
+LAST_STATUS_SQL = ("SELECT s.alert_id, coalesce(c.v, s.status) AS status FROM alert_store s LEFT JOIN ("
+                   + _LAST_VALUE_SQL.format(op="STATUS") + ") c USING (alert_id)")
+LAST_ACTION_SQL = ("SELECT s.alert_id, coalesce(c.v, s.action_taken) AS action_taken FROM alert_store s LEFT JOIN ("
+                   + _LAST_VALUE_SQL.format(op="ACTION") + ") c USING (alert_id)")
+UNDELETED_ALERTS_SQL = ("SELECT * FROM alert_store WHERE alert_id NOT IN "
+                        "(SELECT alert_id FROM alert_commands WHERE op = 'DELETE')")
+REQUESTED_ALERTS_SQL = "SELECT * FROM alert_store WHERE alert_id IN (SELECT alert_id FROM alert_commands)"
+ALERT_STATE_SQL = (
+    "SELECT s.alert_id, s.seq, s.alert_type, s.severity, s.source_ip, s.attacker_ip, s.risk_score, s.risk_level, "
+    "coalesce(a.v, s.action_taken) AS action_taken, coalesce(st.v, s.status) AS status, s.created_at "
+    "FROM alert_store s LEFT JOIN (" + _LAST_VALUE_SQL.format(op="STATUS") + ") st USING (alert_id) "
+    "LEFT JOIN (" + _LAST_VALUE_SQL.format(op="ACTION") + ") a USING (alert_id) "
+    "WHERE s.alert_id NOT IN (SELECT alert_id FROM alert_commands WHERE op = 'DELETE')")

@@ -253,3 +253,61 @@ def risk_score_quantiles(alerts: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.percentile_approx("risk_score", [0.5, 0.9, 0.99], accuracy).alias("_q"),
     ).select("risk_level", "alerts", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"),
              F.col("_q")[2].cast("int").alias("p99"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the dashboard, list and report queries above return. The test suite
+# runs each against the same tables and compares.
+_UTC_DAY = "CAST(timezone('UTC', created_at) AS DATE)"
+
+TOTAL_ALERTS_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_alerts FROM alert_store"
+HIGH_RISK_ALERTS_SQL = ("SELECT CAST(count(*) FILTER (WHERE risk_level IN ('HIGH', 'CRITICAL')) AS BIGINT) "
+                        "AS high_risk_alerts FROM alert_store")
+CRITICAL_ALERTS_SQL = ("SELECT CAST(count(*) FILTER (WHERE severity = 'CRITICAL') AS BIGINT) AS critical_alerts, "
+                       "CAST(count(*) FILTER (WHERE upper(severity) = 'CRITICAL') AS BIGINT) AS critical_any_case "
+                       "FROM alert_store")
+PLAYBOOK_RUNS_SQL = ("SELECT CAST(count(*) FILTER (WHERE action_taken IS NOT NULL AND action_taken <> 'Pending') "
+                     "AS BIGINT) AS playbook_runs FROM alert_store")
+OPEN_INCIDENTS_SQL = ("SELECT CAST(count(*) FILTER (WHERE incident_status IN ('NEW', 'INVESTIGATING', 'CONTAINED')) "
+                      "AS BIGINT) AS open_incidents FROM incident_store")
+ALERTS_PER_SEVERITY_SQL = "SELECT severity, CAST(count(*) AS BIGINT) AS alerts FROM alert_store GROUP BY severity"
+INCIDENTS_PER_STATUS_SQL = ("SELECT incident_status, CAST(count(*) AS BIGINT) AS incidents FROM incident_store "
+                            "GROUP BY incident_status")
+ALERTS_PER_RISK_LEVEL_SQL = "SELECT risk_level, CAST(count(*) AS BIGINT) AS alerts FROM alert_store GROUP BY risk_level"
+ALERTS_PER_DAY_SQL = (f"SELECT day, alerts, CAST(row_number() OVER (ORDER BY day) AS BIGINT) AS position FROM "
+                      f"(SELECT {_UTC_DAY} AS day, CAST(count(*) AS BIGINT) AS alerts FROM alert_store GROUP BY 1)")
+INCIDENT_PAGE_COUNTS_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS total_incidents, "
+    "CAST(count(*) FILTER (WHERE incident_status = 'NEW') AS BIGINT) AS new_incidents, "
+    "CAST(count(*) FILTER (WHERE priority = 'P1') AS BIGINT) AS p1_incidents, "
+    "CAST(count(*) FILTER (WHERE assigned_to IS DISTINCT FROM 'Unassigned') AS BIGINT) AS assigned_incidents "
+    "FROM incident_store")
+WORKLOAD_SQL = ("SELECT assigned_to, incident_status, CAST(count(*) AS BIGINT) AS incidents FROM incident_store "
+                "GROUP BY assigned_to, incident_status")
+ALERTS_NEWEST_FIRST_SQL = ("SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC, seq DESC) AS BIGINT) "
+                           "AS position FROM alert_store")
+NEWEST_TEN_ALERTS_SQL = ("SELECT alert_id, source_ip, severity, risk_score, status, created_at, "
+                         "CAST(row_number() OVER (ORDER BY created_at DESC, seq DESC) AS BIGINT) AS position "
+                         "FROM alert_store ORDER BY created_at DESC, seq DESC LIMIT 10")
+INCIDENTS_NEWEST_FIRST_SQL = ("SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC, seq DESC) AS BIGINT) "
+                              "AS position FROM incident_store")
+INCIDENT_LIST_PAGE_SQL = ("SELECT incident_id, alert_id, title, priority, incident_status, assigned_to, created_at, "
+                          "CAST(row_number() OVER (ORDER BY created_at DESC, seq DESC) AS BIGINT) AS position "
+                          "FROM incident_store")
+REPORT_ROWS_SQL = ("SELECT incident_id, alert_id, priority, incident_status AS status, assigned_to AS assigned, "
+                   "created_at AS created, CAST(row_number() OVER (ORDER BY created_at DESC, seq DESC) AS BIGINT) "
+                   "AS position FROM incident_store")
+INVESTIGATING_INCIDENTS_SQL = ("SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC, seq DESC) AS BIGINT) "
+                               "AS position FROM incident_store WHERE incident_status = 'INVESTIGATING'")
+ANALYST_1_INCIDENTS_SQL = ("SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC, seq DESC) AS BIGINT) "
+                           "AS position FROM incident_store WHERE assigned_to = 'analyst_1'")
+TIMELINE_SQL = (
+    "SELECT incident_id, activity_id, activity_type, activity, performed_by, created_at, "
+    "CASE activity_type WHEN 'CREATED' THEN 'Incident Created' WHEN 'STATUS' THEN 'Status Updated' "
+    "WHEN 'ASSIGNED' THEN 'Analyst Assigned' WHEN 'NOTE' THEN 'Investigation Note' "
+    "WHEN 'RESOLVED' THEN 'Incident Resolved' ELSE 'Activity' END AS label, "
+    "CAST(row_number() OVER (PARTITION BY incident_id ORDER BY created_at DESC, activity_id DESC) AS BIGINT) "
+    "AS position FROM incident_log")
+MEAN_MINUTES_TO_RESOLVE_SQL = (
+    "SELECT CAST(count(resolved_at) AS BIGINT) AS resolved_incidents, "
+    "avg((epoch_us(resolved_at) - epoch_us(created_at)) / 60000000.0) AS mttr_minutes FROM incident_store")

@@ -53,3 +53,16 @@ def audit_retention(trail: DataFrame, as_of: str = "2026-03-29T00:00:00Z", days:
     ev = trail.select("event_id", "event_time").distinct()
     return ev.select("event_id", F.to_date("event_time").alias("event_day"),
                      F.when(F.col("event_time") >= cutoff, F.lit("live")).otherwise(F.lit("archive")).alias("tier"))
+
+
+# Reference SQL (DuckDB dialect) for the audit log queries.
+AUDIT_TIERS_SQL = (
+    "SELECT DISTINCT event_id, CAST(timezone('UTC', event_time) AS DATE) AS event_day, "
+    "CASE WHEN event_time >= TIMESTAMPTZ '2026-03-29 00:00:00+00' - INTERVAL 7 DAY THEN 'live' ELSE 'archive' END "
+    "AS tier FROM audit_trail")
+AUDIT_STEPS_SQL = (
+    "SELECT alert_id, event_id, event_type, event_time, "
+    "CAST(row_number() OVER w AS INTEGER) AS step, "
+    "(epoch_us(event_time) - epoch_us(lag(event_time) OVER w)) / 1000000.0 AS gap_seconds "
+    "FROM (SELECT DISTINCT alert_id, event_id, event_type, event_time FROM audit_trail WHERE alert_id IS NOT NULL) "
+    "WINDOW w AS (PARTITION BY alert_id ORDER BY event_time, event_id)")

@@ -168,3 +168,23 @@ def incident_exists(incidents: DataFrame, cmds: DataFrame) -> DataFrame:
 def incidents_lookup(incidents: DataFrame, cmds: DataFrame) -> DataFrame:
     req = cmds.select("incident_id").distinct()
     return incidents.join(req, "incident_id", "left_semi").select(*INCIDENT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for command validation and lookups.
+COMMAND_CHECKS_SQL = """
+WITH c AS (SELECT DISTINCT seq, incident_id, op, value, channel, ts FROM incident_commands),
+r AS (
+  SELECT c.seq, c.incident_id, c.op, c.channel, list_filter([
+      CASE WHEN c.op NOT IN ('STATUS', 'ASSIGN', 'NOTE', 'DELETE') THEN 'unknown_op' END,
+      CASE WHEN c.value IS NULL AND c.op <> 'DELETE' THEN 'null_value' END,
+      CASE WHEN c.channel = 'api' AND c.op = 'STATUS' AND coalesce(c.value NOT IN
+           ('NEW', 'INVESTIGATING', 'CONTAINED', 'RESOLVED', 'CLOSED'), true) THEN 'bad_status' END,
+      CASE WHEN c.channel = 'api' AND c.incident_id NOT IN (SELECT incident_id FROM incident_store)
+           THEN 'unknown_incident' END], lambda x: x IS NOT NULL) AS reasons
+  FROM c)
+SELECT seq, incident_id, op, channel, reasons, len(reasons) = 0 AS accepted FROM r
+"""
+REQUESTED_INCIDENTS_SQL = ("SELECT * FROM incident_store WHERE incident_id IN "
+                           "(SELECT incident_id FROM incident_commands)")
+INCIDENT_ID_EXISTS_SQL = ("SELECT incident_id, incident_id IN (SELECT incident_id FROM incident_store) AS \"exists\" "
+                          "FROM (SELECT DISTINCT incident_id FROM incident_commands)")
