@@ -27,8 +27,9 @@ def vfield(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def coerce_int(v: Column, lo: int, hi: int) -> Column:
-    t = vtype(v)
+def coerce_int(v: Column, lo: int, hi: int, t: Column | None = None) -> Column:
+    """Integer rule; ``t`` is the value's type name when already computed."""
+    t = vtype(v) if t is None else t
     is_number = t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
     text = F.try_variant_get(v, "$", "string")
     as_double = (
@@ -40,16 +41,16 @@ def coerce_int(v: Column, lo: int, hi: int) -> Column:
     return clamped.cast("int")
 
 
-def coerce_str(v: Column, default: str = config.UNKNOWN) -> Column:
-    t = vtype(v)
+def coerce_str(v: Column, default: str = config.UNKNOWN, t: Column | None = None) -> Column:
+    t = vtype(v) if t is None else t
     text = F.when(t == F.lit("STRING"), strip_ws(F.try_variant_get(v, "$", "string"))).when(
         t.isNotNull() & (t != F.lit("VOID")), F.to_json(v)
     )
     return F.when(text.isNull() | (text == F.lit("")), F.lit(default)).otherwise(text)
 
 
-def coerce_bool(v: Column) -> Column:
-    t = vtype(v)
+def coerce_bool(v: Column, t: Column | None = None) -> Column:
+    t = vtype(v) if t is None else t
     return F.coalesce((t == F.lit("BOOLEAN")) & F.try_variant_get(v, "$", "boolean"), F.lit(False))
 
 

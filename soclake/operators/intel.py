@@ -16,9 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soclake import config
-from soclake.functions.coerce import (
-    coerce_bool, coerce_int, coerce_str, is_nonempty_object, is_object, vfield,
-)
+from soclake.functions.coerce import coerce_bool, coerce_int, coerce_str, is_object, vfield, vtype
 from soclake.functions.risk import engine_score
 from soclake.functions.text import strip_ws
 
@@ -41,59 +39,77 @@ def _ok200(resp: Column, v: Column) -> Column:
     return F.coalesce(resp.isNotNull() & (resp["http_status"] == 200) & is_object(v), F.lit(False))
 
 
-def decode_abuse(resp: Column, v: Column) -> dict:
-    data = vfield(v, "$.data")
-    ok = _ok200(resp, v) & is_nonempty_object(data)
-    return {
-        "abuse_ok": ok,
-        "abuse_score": F.when(ok, coerce_int(vfield(data, "$.abuseConfidenceScore"), *config.ABUSE_SCORE_RANGE)).otherwise(0),
-        "total_reports": F.when(ok, coerce_int(vfield(data, "$.totalReports"), *config.TOTAL_REPORTS_RANGE)).otherwise(0),
-        "abuse_country": F.when(ok, coerce_str(vfield(data, "$.countryCode"))).otherwise(F.lit(config.UNKNOWN)),
-        "isp": F.when(ok, coerce_str(vfield(data, "$.isp"))).otherwise(F.lit(config.UNKNOWN)),
-        "whitelisted": F.when(ok, coerce_bool(vfield(data, "$.isWhitelisted"))).otherwise(False),
-    }
-
-
 _ENGINE_KEYS = ("malicious", "suspicious", "harmless", "undetected")
-
-
-def decode_engines(resp: Column, v: Column) -> dict:
-    stats = vfield(v, "$.data.attributes.last_analysis_stats")
-    ok = _ok200(resp, v) & is_nonempty_object(stats)
-    counts = {k: F.when(ok, coerce_int(vfield(stats, f"$.{k}"), *config.ENGINE_COUNT_RANGE)).otherwise(0) for k in _ENGINE_KEYS}
-    total = counts["malicious"] + counts["suspicious"] + counts["harmless"] + counts["undetected"]
-    return {
-        "engines_ok": ok,
-        "malicious_engines": counts["malicious"],
-        "suspicious_engines": counts["suspicious"],
-        "harmless_engines": counts["harmless"],
-        "undetected_engines": counts["undetected"],
-        "total_engines": total,
-        "virustotal_score": engine_score(counts["malicious"], counts["suspicious"], total),
-    }
-
-
 _GEO_KEYS = ("country", "city", "region", "org", "timezone")
-
-
-def decode_geo(resp: Column, v: Column) -> dict:
-    has_error = F.coalesce(F.array_contains(F.json_object_keys(resp["body"]), F.lit("error")), F.lit(False))
-    ok = _ok200(resp, v) & ~has_error
-    return {"geo_ok": ok, **{k: F.when(ok, coerce_str(vfield(v, f"$.{k}"))).otherwise(F.lit(config.UNKNOWN)) for k in _GEO_KEYS}}
-
-
-_DECODERS = {"abuse": decode_abuse, "engines": decode_engines, "geo": decode_geo}
+_STATS = "$.data.attributes.last_analysis_stats"
+
+# Per provider: the object that must be non-empty for success (None: no such
+# test), and its fields as (output, JSON path, rule, range or default).
+FEED_SPECS = {
+    "abuse": ("$.data", (
+        ("abuse_score", "$.data.abuseConfidenceScore", "int", config.ABUSE_SCORE_RANGE),
+        ("total_reports", "$.data.totalReports", "int", config.TOTAL_REPORTS_RANGE),
+        ("abuse_country", "$.data.countryCode", "str", None),
+        ("isp", "$.data.isp", "str", None),
+        ("whitelisted", "$.data.isWhitelisted", "bool", None),
+    )),
+    "engines": (_STATS, tuple((f"{k}_engines", f"{_STATS}.{k}", "int", config.ENGINE_COUNT_RANGE) for k in _ENGINE_KEYS)),
+    "geo": (None, tuple((k, f"$.{k}", "str", None) for k in _GEO_KEYS)),
+}
+_FAILED = {"int": 0, "str": config.UNKNOWN, "bool": False}
 
 
 def _decode(latest: DataFrame, providers) -> DataFrame:
-    """Parse each chosen body once, then decode its fields."""
-    staged = latest.select("ip", *providers, *[_parsed(F.col(p)).alias(f"{p}_v") for p in providers])
-    cols = [F.col("ip")]
+    """Decode each provider's chosen response into typed columns.
+
+    Staged so that every body is parsed once and every field is extracted
+    once: (1) parse bodies, (2) extract the gate object and field values as
+    variants, (3) take their type names, (4) apply the coercion rules. Each
+    stage's expressions stay small, which keeps generated code compact.
+    """
+    s1 = latest.select("ip", *providers, *[_parsed(F.col(p)).alias(f"{p}__v") for p in providers])
+    s2_cols = [F.col("ip")] + [F.col(p) for p in providers]
+    for p in providers:
+        gate, fields = FEED_SPECS[p]
+        v = F.col(f"{p}__v")
+        s2_cols.append(vtype(v).alias(f"{p}__t"))
+        if gate is not None:
+            s2_cols.append(vtype(vfield(v, gate)).alias(f"{p}__gate"))
+        if p == "geo":
+            s2_cols.append(vfield(v, "$.error").isNotNull().alias(f"{p}__error"))
+        s2_cols += [vfield(v, path).alias(f"{p}__{name}") for name, path, _, _ in fields]
+    s2 = s1.select(*s2_cols)
+    s3_cols = list(s2.columns) + [vtype(F.col(f"{p}__{name}")).alias(f"{p}__{name}__t")
+                                  for p in providers for name, _, _, _ in FEED_SPECS[p][1]]
+    s3 = s2.select(*s3_cols)
+    out = [F.col("ip")]
     for p in providers:
-        for name, c in _DECODERS[p](F.col(p), F.col(f"{p}_v")).items():
-            cols.append(c.alias(name))
-        cols.append(F.col(p)["fetched_at"].alias(f"{p}_fetched_at"))
-    return staged.select(*cols)
+        gate, fields = FEED_SPECS[p]
+        r, t = F.col(p), F.col(f"{p}__t")
+        ok = r.isNotNull() & (r["http_status"] == 200) & t.startswith("OBJECT<")
+        if gate is not None:
+            g = F.col(f"{p}__gate")
+            ok = ok & g.startswith("OBJECT<") & (g != F.lit("OBJECT<>"))
+        if p == "geo":
+            ok = ok & ~F.col(f"{p}__error")
+        ok = F.coalesce(ok, F.lit(False))
+        out.append(ok.alias(f"{p}_ok"))
+        for name, _, rule, rng in fields:
+            fv, ft = F.col(f"{p}__{name}"), F.col(f"{p}__{name}__t")
+            if rule == "int":
+                val = coerce_int(fv, *rng, t=ft)
+            elif rule == "str":
+                val = coerce_str(fv, t=ft)
+            else:
+                val = coerce_bool(fv, t=ft)
+            out.append(F.when(ok, val).otherwise(F.lit(_FAILED[rule])).alias(name))
+        out.append(r["fetched_at"].alias(f"{p}_fetched_at"))
+    s4 = s3.select(*out)
+    if "engines" in providers:
+        total = sum((F.col(f"{k}_engines") for k in _ENGINE_KEYS[1:]), F.col("malicious_engines"))
+        s4 = s4.withColumn("total_engines", total).withColumn(
+            "virustotal_score", engine_score(F.col("malicious_engines"), F.col("suspicious_engines"), F.col("total_engines")))
+    return s4
 
 
 INTEL_COLUMNS = (
@@ -180,7 +196,7 @@ def latest_status(intel: DataFrame, provider: str) -> DataFrame:
     """Per ip, the newest response of one provider and whether it succeeded."""
     latest = latest_responses(intel, (provider,))
     r = F.col(provider)
-    if provider in _DECODERS:
+    if provider in FEED_SPECS:
         d = _decode(latest, (provider,))
         return d.select("ip", F.col(f"{provider}_ok").alias("ok"))
     v = F.try_parse_json(r["body"])
@@ -225,13 +241,16 @@ def provider_context(intel: DataFrame, provider: str) -> DataFrame:
 def provider_states(intel: DataFrame) -> DataFrame:
     """Per ip and provider, the state of its newest response: 'ok', 'failed' or null (none)."""
     latest = latest_responses(intel, ALL_PROVIDERS)
-    staged = latest.select("ip", *ALL_PROVIDERS, *[_parsed(F.col(p)).alias(f"{p}_v") for p in ALL_PROVIDERS])
+    decoded = _decode(latest, FEEDS)
+    others = latest.select("ip", *[F.col(p).alias(f"{p}__r") for p in ALL_PROVIDERS],
+                           *[_parsed(F.col(p)).alias(f"{p}__v") for p in ("noise", "exposure")])
+    j = others.join(decoded.select("ip", *[f"{p}_ok" for p in FEEDS]), "ip")
     cols = [F.col("ip")]
     for p in ALL_PROVIDERS:
-        r, v = F.col(p), F.col(f"{p}_v")
-        ok = _DECODERS[p](r, v)[f"{p}_ok"] if p in _DECODERS else _ok200(r, v)
+        r = F.col(f"{p}__r")
+        ok = F.col(f"{p}_ok") if p in FEEDS else _ok200(r, F.col(f"{p}__v"))
         cols.append(F.when(r.isNotNull(), F.when(ok, F.lit("ok")).otherwise(F.lit("failed"))).alias(p))
-    return staged.select(*cols)
+    return j.select(*cols)
 
 
 def intel_coverage(ips: DataFrame, intel: DataFrame) -> DataFrame:
