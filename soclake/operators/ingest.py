@@ -165,7 +165,7 @@ def contract_check(inbox: DataFrame) -> DataFrame:
     flags = {"malformed": F.col("malformed")}
     for f in ("alert_id", "timestamp", "alert_type", "severity", "source_ip", "status"):
         flags[f"missing_{f}"] = ok & is_blank(F.col(f))
-    flags["bad_timestamp"] = ok & F.col("timestamp").isNotNull() & F.col("event_ts").isNull()
+    flags["bad_timestamp"] = ok & ~is_blank(F.col("timestamp")) & F.col("event_ts").isNull()
     sev = F.lower(strip_ws(F.col("severity")))
     flags["bad_severity"] = ok & ~is_blank(F.col("severity")) & ~sev.isin("low", "medium", "high", "critical")
     row_counts = ing.agg(*[F.count_if(c).alias(k) for k, c in flags.items()])

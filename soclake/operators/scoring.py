@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from soclake.functions import risk as R
 from soclake.functions.ip import lookup_ip
-from soclake.functions.text import strip_ws
-from soclake.operators.intel import ENRICH_COLUMNS, enrichment_columns
+from soclake.operators.intel import enrichment_columns
 from soclake.operators.joins import lookup_join
 
 

@@ -20,7 +20,6 @@ from soclake.plans.triage import (
     run_triage, triage_tables,
 )
 from soclake.session import apply_engine_conf, new_run_dir
-from soclake.sources import writers
 from soclake.sources.tables import Tables
 
 

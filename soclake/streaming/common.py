@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from soclake.sources import writers
-
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over Parquet files at ``path`` (a folder, or a single file)."""
@@ -35,5 +33,3 @@ def run_available(stream: DataFrame, fn, checkpoint: str) -> None:
 def schema_of(spark: SparkSession, path: str):
     return spark.read.parquet(path).schema
 
-
-__all__ = ["stream_source", "run_available", "schema_of", "writers"]
