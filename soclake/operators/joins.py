@@ -21,15 +21,20 @@ _KEY = "_lookup_key"
 
 
 def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                spread_col: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                spread_col: str, small_rows: int | None = None,
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Left join ``big`` to ``small`` (unique on ``small_key``).
 
-    ``spread_col`` is a unique column of ``big`` used to give keyless rows
-    distinct non-matching keys.
+    When the caller knows the lookup side's row count (for a written table it
+    is free) and it is under the bound, the side is broadcast explicitly.
+    Otherwise the plan is a shuffle join: adaptive execution measures the
+    lookup side at run time and turns the join into a broadcast only when
+    that measured size is under its threshold, and splits skewed partitions
+    when it is not. ``spread_col`` is a unique column of ``big`` that gives
+    keyless rows distinct non-matching keys.
     """
     right = small.withColumnRenamed(small_key, _KEY)
-    n = right.count()
-    if n <= max_broadcast_rows:
+    if small_rows is not None and small_rows <= max_broadcast_rows:
         left = big.withColumn(_KEY, F.col(big_key))
         return left.join(F.broadcast(right), _KEY, "left").drop(_KEY)
     # Keys in the lookup side never start with a NUL character.

@@ -27,17 +27,17 @@ def severity_score(parsed: DataFrame) -> DataFrame:
     )
 
 
-def enrich(accepted: DataFrame, intel_current: DataFrame) -> DataFrame:
+def enrich(accepted: DataFrame, intel_current: DataFrame, intel_rows: int | None = None) -> DataFrame:
     """Accepted alerts with ``ip`` (valid stripped address or null) and reputation."""
     staged = accepted.withColumn("ip", lookup_ip(F.col("attacker_ip")))
-    joined = lookup_join(staged, intel_current, "ip", "ip", "seq")
+    joined = lookup_join(staged, intel_current, "ip", "ip", "seq", small_rows=intel_rows)
     keep = [c for c in staged.columns]
     return joined.select(*keep, *enrichment_columns(joined))
 
 
-def score_alerts(accepted: DataFrame, intel_current: DataFrame) -> DataFrame:
+def score_alerts(accepted: DataFrame, intel_current: DataFrame, intel_rows: int | None = None) -> DataFrame:
     """Triage decisions for accepted alerts (wide: keeps enrichment columns)."""
-    e = enrich(accepted, intel_current)
+    e = enrich(accepted, intel_current, intel_rows)
     canon = R.canonical_severity(F.col("severity"))
     points = R.severity_points(canon)
     enriched = F.col("ip").isNotNull()

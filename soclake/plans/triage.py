@@ -134,7 +134,8 @@ def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame,
 
     cands = parsed.filter(~rejected)
     firsts = ingest.first_per_id(cands, stored_alerts)
-    wide = score_alerts(ingest.kept_rows(cands, firsts), intel_current)
+    # The current-intel table is a written table: counting it reads file footers only.
+    wide = score_alerts(ingest.kept_rows(cands, firsts), intel_current, intel_current.count())
     stage = f"{paths.stage}/batch={batch_id}"
     wide.drop("payload", "reasons").write.mode("overwrite").parquet(stage)
     wide = spark.read.parquet(stage)
