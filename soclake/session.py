@@ -48,15 +48,12 @@ def work_dir(spark: SparkSession) -> str:
     When the cluster names none (a local session), one is chosen under the
     session's warehouse folder and registered as the checkpoint folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         if base.startswith("file:"):
             base = base[len("file:"):]
         d = os.path.join(base, "_soclake_work")
-        spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
