@@ -17,12 +17,20 @@ from pyspark.sql import functions as F
 
 from soclake.llm.staging import staged
 
-BLANKS = r"[\x20\x09-\x0D]+"
+TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
+#: Stands among a text's features where most of its tokens repeat earlier ones.
+REPETITIVE = "\u0001repetitive"
 
 
-def _words(text: Column) -> Column:
-    """The lower-cased words of a text; none for null."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), BLANKS), lambda w: w != "")
+def _tokens(text: Column) -> Column:
+    """The lower-cased words and runs of other characters of a text; none for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0))
+
+
+def _features(tokens: str) -> Column:
+    """The distinct tokens of an array column, and whether they repeat a lot."""
+    distinct = F.array_distinct(tokens)
+    return F.when(F.size(distinct) * 4 < F.size(tokens), F.array_append(distinct, F.lit(REPETITIVE))).otherwise(distinct)
 
 
 def _adding(table: Column):
@@ -31,20 +39,20 @@ def _adding(table: Column):
 
 @dataclass
 class DomainModel:
-    """A naive Bayes model over the presence of a few telling words.
+    """A naive Bayes model over those of a few telling words that a document has.
 
-    ``start`` is each domain's log-probability that a document has none of the words; ``change`` is what a
-    word that is there adds.
+    ``start`` is the logarithm of each domain's share, and ``change`` what a word adds. Missing words say
+    nothing, so that texts in a language with few labels aren't judged by the words of another.
     """
 
     domains: list[str]
     start: list[float]
     change: dict[str, list[float]]
 
-    def add_probabilities(self, df: DataFrame, words: str) -> DataFrame:
-        """``df`` with p0, p1, ...: the probability of each domain, given the array column ``words``."""
+    def add_probabilities(self, df: DataFrame, tokens: str) -> DataFrame:
+        """``df`` with p0, p1, ...: the probability of each domain, given the array column ``tokens``."""
         known = F.array(*[F.lit(w) for w in self.change]) if self.change else F.array().cast("array<string>")
-        scored = df.withColumn("found", F.array_intersect(words, known))
+        scored = df.withColumn("found", F.array_intersect(_features(tokens), known))
         for i, begin in enumerate(self.start):
             table = F.create_map(*[F.lit(x) for w, c in self.change.items() for x in (w, c[i])]) if self.change else F.create_map().cast("map<string,double>")
             scored = scored.withColumn(f"s{i}", F.aggregate("found", F.lit(float(begin)), _adding(table)))
@@ -68,8 +76,8 @@ def fit_domains(texts: DataFrame, labelled: DataFrame, key: str = "doc_id", text
     if not picked:
         return DomainModel([], [], {})
     of = texts.sparkSession.createDataFrame(picked, usable.schema)
-    rows = texts.where(F.col(key).isin([r[0] for r in picked])).select(key, text).join(F.broadcast(of), key)
-    seen = rows.select("domain", F.explode(F.array_distinct(_words(F.col(text)))).alias("word"))
+    rows = texts.where(F.col(key).isin([r[0] for r in picked])).select(key, _tokens(F.col(text)).alias("tokens")).join(F.broadcast(of), key)
+    seen = rows.select("domain", F.explode(_features("tokens")).alias("word"))
     sizes = {r[0]: r[1] for r in rows.groupBy("domain").count().collect()}
     if not sizes:
         return DomainModel([], [], {})
@@ -80,35 +88,34 @@ def fit_domains(texts: DataFrame, labelled: DataFrame, key: str = "doc_id", text
     counts = seen.groupBy("word").agg(*[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(names)])
     best = counts.orderBy(F.desc(gain), "word").limit(words).collect()
     chance = {r["word"]: [(r[f"n{i}"] + 0.5) / (sizes[d] + 1) for i, d in enumerate(names)] for r in best}
-    start = [math.log(sizes[d] / total) + sum(math.log(1 - c[i]) for c in chance.values()) for i, d in enumerate(names)]
-    return DomainModel(names, start, {w: [math.log(x / (1 - x)) for x in c] for w, c in chance.items()})
+    return DomainModel(names, [math.log(sizes[d] / total) for d in names], {w: [math.log(x) for x in c] for w, c in chance.items()})
 
 
 def mixing_rates(df: DataFrame, model: DomainModel, targets: dict[str, float], key: str = "doc_id", text: str = "text",
                  steps: int = 25, tolerance: float = 1e-4) -> DataFrame:
-    """``key``, n_words, p_<domain> for each domain, rate and kept for every row of ``df``.
+    """``key``, n_tokens, p_<domain> for each domain, rate and kept for every row of ``df``.
 
-    ``targets`` gives the wanted share of each domain in all words of ``df``; a domain that is not named gets
+    ``targets`` gives the wanted share of each domain in all tokens of ``df``; a domain that is not named gets
     none. A rate lies between 0 and 1, so a target above what a domain has keeps all of it. A row is kept
     with the chance of its rate, drawn from a hash of its key: repeated runs, and rows that repeat a key,
-    decide alike. A model without domains keeps all rows. Null and empty texts have no words and take the rate of the domain they resemble.
+    decide alike. A model without domains keeps all rows. Null and empty texts have no tokens and take the rate of the domain they resemble.
     """
-    words = df.select(F.col(key), _words(F.col(text)).alias("words"))
+    tokens = df.select(F.col(key), _tokens(F.col(text)).alias("tokens"))
     if not model.domains:
-        return words.select(key, F.size("words").cast("long").alias("n_words"), F.lit(1.0).alias("rate"), F.lit(True).alias("kept"))
-    scored = staged(model.add_probabilities(words, "words").withColumn("n_words", F.size("words").cast("long")).drop("words"), "domains")
+        return tokens.select(key, F.size("tokens").cast("long").alias("n_tokens"), F.lit(1.0).alias("rate"), F.lit(True).alias("kept"))
+    scored = staged(model.add_probabilities(tokens, "tokens").withColumn("n_tokens", F.size("tokens").cast("long")).drop("tokens"), "domains")
     p = [F.col(f"p{i}") for i in range(len(model.domains))]
     rate: Column = F.lit(1.0)
-    sums = [F.sum(F.col("n_words") * x) for x in p]
+    sums = [F.sum(F.col("n_tokens") * x) for x in p]
     has = [x or 0.0 for x in scored.agg(*sums).first()]
     wanted = [targets.get(d, 0.0) * sum(has) for d in model.domains]
     before = None
     for _ in range(steps):
-        now = [x or 0.0 for x in scored.agg(*[F.sum(F.col("n_words") * x * rate) for x in p]).first()]
+        now = [x or 0.0 for x in scored.agg(*[F.sum(F.col("n_tokens") * x * rate) for x in p]).first()]
         if before and max(abs(a - b) for a, b in zip(now, before)) <= tolerance * max(sum(has), 1.0):
             break
         before = now
         miss = [(a - b) / s if s else 0.0 for a, b, s in zip(now, wanted, has)]
         rate = F.greatest(F.lit(0.0), F.least(F.lit(1.0), rate - reduce(Column.__add__, [x * m for x, m in zip(p, miss)])))
     drawn = F.pmod(F.xxhash64(F.col(key), F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
-    return scored.select(key, "n_words", *[x.alias(f"p_{d}") for x, d in zip(p, model.domains)], rate.alias("rate")).withColumn("kept", drawn < F.col("rate"))
+    return scored.select(key, "n_tokens", *[x.alias(f"p_{d}") for x, d in zip(p, model.domains)], rate.alias("rate")).withColumn("kept", drawn < F.col("rate"))
