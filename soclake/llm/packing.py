@@ -8,8 +8,9 @@ the last sequence only.
 
 from __future__ import annotations
 
-import os
+import struct
 import zlib
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -64,28 +65,54 @@ def _curve_keys(counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return place << 22 | (mixed(rows.astype(np.uint64)) >> np.uint64(42)).astype(np.int64)
 
 
+#: How byte-level tokenizers spell bytes: printable ones as themselves, the others as letters from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+
+
 class WordTokens(dict):
-    """The ids of words between blanks, looked up once; emptied when ``most`` words are held.
+    """The ids of words between blanks as bytes, looked up once; emptied when ``most`` words are held.
 
-    For tokenizers that drop white space and never join words across it.
+    For tokenizers that drop white space and never join words across it. Where the tokenizer also separates
+    closing punctuation and ignores case, as a few samples show, words are taken apart first, and plain
+    ones go to the tokenizer's model directly.
     """
 
-    def __init__(self, vocabulary: str, end: int, most: int = 400_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    SAMPLES = ("word", "Word", "word,", "Interesting...", "zqxv;", "UPPER?!", "a.", "Été", "größer:")
+
+    def __init__(self, vocabulary: str, end: int, most: int = 1_000_000):
         from tokenizers import Tokenizer
         self.tokenizer, self.most = Tokenizer.from_str(vocabulary), most
-        self.kind = "<u2" if max(self.tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else "<u4"
-        self.end = np.array([end], self.kind).tobytes()
+        self.code = "H" if max(self.tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else "I"
+        self.kind, self.end = f"<u{struct.calcsize(self.code)}", struct.pack("<" + self.code, end)
+        self.apart = True
+        self.apart = all(self[w] == self._whole(w) for w in self.SAMPLES)
+        self.clear()
+
+    def _whole(self, word: str) -> bytes:
+        return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(",.;:!?")
+        if self.apart and stem != word and stem[-1:].isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        elif self.apart and word.isalpha() and "Σ" not in word and is_normalized("NFC", word):
+            low = word.lower()
+            spelled = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = self[low] if low != word else self._packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
+        else:
+            ids = self._whole(word)
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian numbers of ``kind``, with the end id last."""
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self) > self.most:
             self.clear()
-        new = [w for w in set().union(*parts) if w not in self]
-        for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(got.ids, self.kind).tobytes()
-        return [b"".join(map(self.__getitem__, p)) + self.end for p in parts]
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) + self.end for t in texts]
 
 
 _loaded: dict = {}
