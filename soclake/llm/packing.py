@@ -99,10 +99,13 @@ class WordTokens(dict):
         stem = word.rstrip(",.;:!?")
         if self.apart and stem != word and stem[-1:].isalpha():
             ids = self[stem] + self[word[len(stem):]]
-        elif self.apart and word.isalpha() and "Σ" not in word and is_normalized("NFC", word):
+        elif self.apart and word.isalpha() and (word.isascii() or "Σ" not in word and is_normalized("NFC", word)):
             low = word.lower()
-            spelled = word.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = self[low] if low != word else self._packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
+            if low != word:
+                ids = self[low]
+            else:
+                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = self._packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
         else:
             ids = self._whole(word)
         self[word] = ids
