@@ -3,8 +3,8 @@
 An alert body is a JSON text. Every known field is read as a string with an
 explicit schema: a JSON string is kept unchanged, any other value becomes its
 compact JSON text, and null or a missing key gives null. A body that is not a
-single JSON object is *malformed*; ``from_json`` reports it through a corrupt
-record column, and a cheap shape test rejects texts with trailing content.
+single JSON object is *malformed*: it is parsed as the only element of an array,
+so that a second object or any other text after the first can't go unnoticed.
 """
 
 from pyspark.sql import Column
@@ -21,21 +21,17 @@ SUPERSET_FIELDS = (
     "failed_attempts", "hostname", "file_hash", "malware_family",
 )
 
-_CORRUPT = "_corrupt_record"
-
 # Every field is read as text; typed fields are derived afterwards so that a
 # badly typed value never makes the whole record look corrupt.
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in SUPERSET_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+PAYLOAD_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in SUPERSET_FIELDS]))
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _JSON_WS = " \t\n\r"
 
 
 def parse_payload(payload: Column) -> Column:
-    """Parse a body into a struct of all known fields (as text)."""
-    return F.from_json(payload, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    """The objects of a body as structs of all known fields (as text); null for broken JSON."""
+    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
 
 
 def is_malformed(payload: Column, parsed: Column) -> Column:
@@ -43,7 +39,7 @@ def is_malformed(payload: Column, parsed: Column) -> Column:
     return (
         payload.isNull()
         | parsed.isNull()
-        | parsed[_CORRUPT].isNotNull()
+        | (F.size(parsed) != 1)
         | (F.substring(F.ltrim(payload, F.lit(_JSON_WS)), 1, 1) != F.lit("{"))
         | (F.substring(F.rtrim(payload, F.lit(_JSON_WS)), -1, 1) != F.lit("}"))
     )
@@ -51,7 +47,14 @@ def is_malformed(payload: Column, parsed: Column) -> Column:
 
 def field(parsed: Column, malformed: Column, name: str) -> Column:
     """One field of a parsed body; null for malformed bodies."""
-    return F.when(~malformed, parsed[name])
+    return F.when(~malformed, parsed[0][name])
+
+
+def single_object(body: Column) -> Column:
+    """A text that is one JSON object and nothing else, as a variant; null for any other text."""
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    closed = F.substring(F.rtrim(body, F.lit(_JSON_WS)), -1, 1) == F.lit("}")
+    return F.when(closed & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def has_key(payload: Column, malformed: Column, key: str) -> Column:

@@ -29,7 +29,7 @@ def parse_inbox(inbox: DataFrame, fields=P.SUPERSET_FIELDS) -> DataFrame:
     )
     return staged.select(
         *inbox.columns, "malformed",
-        *[F.when(~F.col("malformed"), F.col("_p")[f]).alias(f) for f in fields],
+        *[F.when(~F.col("malformed"), F.col("_p")[0][f]).alias(f) for f in fields],
     )
 
 
@@ -166,7 +166,7 @@ def contract_check(inbox: DataFrame) -> DataFrame:
     for f in ("alert_id", "timestamp", "alert_type", "severity", "source_ip", "status"):
         flags[f"missing_{f}"] = ok & is_blank(F.col(f))
     flags["bad_timestamp"] = ok & ~is_blank(F.col("timestamp")) & F.col("event_ts").isNull()
-    sev = F.lower(strip_ws(F.col("severity")))
+    sev = F.lower(F.upper(strip_ws(F.col("severity"))))
     flags["bad_severity"] = ok & ~is_blank(F.col("severity")) & ~sev.isin("low", "medium", "high", "critical")
     row_counts = ing.agg(*[F.count_if(c).alias(k) for k, c in flags.items()])
     dup = (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from soclake import config
 from soclake.functions.coerce import coerce_bool, coerce_int, coerce_str, is_object, vfield, vtype
+from soclake.functions.payload import single_object
 from soclake.functions.risk import engine_score
 from soclake.functions.text import strip_ws
 
@@ -32,7 +33,7 @@ def latest_responses(intel: DataFrame, providers=FEEDS) -> DataFrame:
 
 
 def _parsed(resp: Column) -> Column:
-    return F.try_parse_json(resp["body"])
+    return single_object(resp["body"])
 
 
 def _ok200(resp: Column, v: Column) -> Column:
@@ -151,7 +152,7 @@ def feed_sanitize(intel: DataFrame) -> DataFrame:
     rows = intel.filter((F.col("provider") == "abuse") & (F.col("http_status") == 200)).select(
         "ip", "fetched_at", "body"
     ).distinct()
-    v = F.try_parse_json(F.col("body"))
+    v = single_object(F.col("body"))
     staged = rows.select("ip", "fetched_at", v.alias("v")).select("ip", "fetched_at", "v", vfield(F.col("v"), "$.data").alias("data"))
     staged = staged.filter(is_object(F.col("v")) & is_object(F.col("data")))
     d = F.col("data")
@@ -199,7 +200,7 @@ def latest_status(intel: DataFrame, provider: str) -> DataFrame:
     if provider in FEED_SPECS:
         d = _decode(latest, (provider,))
         return d.select("ip", F.col(f"{provider}_ok").alias("ok"))
-    v = F.try_parse_json(r["body"])
+    v = single_object(r["body"])
     return latest.select("ip", _ok200(r, v).alias("ok"))
 
 
@@ -213,14 +214,20 @@ def noise_columns(resp: Column, v: Column) -> dict:
     return {"seen": seen, "noise": noise, "riot": riot, "classification": classification, "noise_priority": prio}
 
 
+def _elements(v: Column, path: str, kind: str, target: str) -> Column:
+    """The elements of a JSON array that have one type; null where there is no array."""
+    own = F.filter(F.try_variant_get(v, path, "array<variant>"), lambda x: F.schema_of_variant(x) == kind)
+    return F.transform(own, lambda x: F.try_variant_get(x, "$", target))
+
+
 def exposure_columns(resp: Column, v: Column) -> dict:
     ok = _ok200(resp, v)
     empty_i = F.array().cast("array<int>")
     empty_s = F.array().cast("array<string>")
-    ports = F.try_variant_get(v, "$.ports", "array<int>")
+    ports = _elements(v, "$.ports", "BIGINT", "int")
     vulns_list = F.try_variant_get(v, "$.vulns", "array<string>")
     vulns_map = F.try_variant_get(v, "$.vulns", "map<string,variant>")
-    hostnames = F.try_variant_get(v, "$.hostnames", "array<string>")
+    hostnames = _elements(v, "$.hostnames", "STRING", "string")
     return {
         "ports": F.when(ok & ports.isNotNull(), ports).otherwise(empty_i),
         "vulns": F.when(ok & vulns_list.isNotNull(), vulns_list)
@@ -233,7 +240,7 @@ def exposure_columns(resp: Column, v: Column) -> dict:
 def provider_context(intel: DataFrame, provider: str) -> DataFrame:
     """Newest noise or exposure response per ip, decoded."""
     latest = latest_responses(intel, (provider,))
-    staged = latest.select("ip", provider, F.try_parse_json(F.col(provider)["body"]).alias("v"))
+    staged = latest.select("ip", provider, single_object(F.col(provider)["body"]).alias("v"))
     fn = noise_columns if provider == "noise" else exposure_columns
     return staged.select("ip", *[c.alias(k) for k, c in fn(F.col(provider), F.col("v")).items()])
 

@@ -1,11 +1,7 @@
-"""Join strategies for large, skewed tables.
+"""Joining a table that holds one row per key to a large, skewed one.
 
-``lookup_join`` attaches a table holding one row per key to a large table. The
-lookup side is broadcast only when its counted size is under a fixed bound;
-otherwise both sides are shuffled and adaptive execution splits skewed
-partitions of the large side. Rows without a key never look anything up, so
-their null keys are replaced by unique non-matching keys that spread evenly
-instead of piling into one partition.
+Both sides may have any size: adaptive execution measures them at run time, broadcasts the lookup side
+where it is small, and splits skewed partitions of written tables where it is not.
 """
 
 from __future__ import annotations
@@ -13,37 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a one-row-per-key lookup side is broadcast. Feed rows
-# are about 200 bytes, so the bound keeps a broadcast under ~400 MB.
-MAX_BROADCAST_ROWS = 2_000_000
-
 _KEY = "_lookup_key"
 
 
-def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                spread_col: str, small_rows: int | None = None,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, spread_col: str) -> DataFrame:
     """Left join ``big`` to ``small`` (unique on ``small_key``).
 
-    When the caller knows the lookup side's row count (for a written table it
-    is free) and it is under the bound, the side is broadcast explicitly.
-    Otherwise the plan is a shuffle join: adaptive execution measures the
-    lookup side at run time and turns the join into a broadcast only when
-    that measured size is under its threshold, and splits skewed partitions
-    when it is not. ``spread_col`` is a unique column of ``big`` that gives
-    keyless rows distinct non-matching keys.
+    Rows without a key never look anything up. ``spread_col``, a unique column of ``big``, gives them
+    distinct keys that match nothing, so that they don't pile up in one partition.
     """
-    right = small.withColumnRenamed(small_key, _KEY)
-    if small_rows is not None and small_rows <= max_broadcast_rows:
-        left = big.withColumn(_KEY, F.col(big_key))
-        return left.join(F.broadcast(right), _KEY, "left").drop(_KEY)
     # Keys in the lookup side never start with a NUL character.
-    left = big.withColumn(
-        _KEY, F.coalesce(F.col(big_key), F.concat(F.lit("\u0000"), F.col(spread_col).cast("string")))
-    )
-    return left.join(right, _KEY, "left").drop(_KEY)
-
-
-def small_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not guessed)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    left = big.withColumn(_KEY, F.coalesce(F.col(big_key), F.concat(F.lit("\u0000"), F.col(spread_col).cast("string"))))
+    return left.join(small.withColumnRenamed(small_key, _KEY), _KEY, "left").drop(_KEY)

@@ -1,8 +1,7 @@
 """Response rules beyond the score ladder, and indicator-list lookups.
 
-The indicator list is a reference table of bounded size; each lookup first
-reduces it to one row per (kind, value) key, checks that bound, and then
-broadcasts it, so the large alert side is never shuffled for these joins.
+Each lookup first reduces the indicator list to one row per (kind, value) key;
+adaptive execution broadcasts it where its measured size is small.
 """
 
 from __future__ import annotations
@@ -12,16 +11,11 @@ from pyspark.sql import functions as F
 
 from soclake import config
 from soclake.functions.text import first_match, strip_ws
-from soclake.operators.joins import MAX_BROADCAST_ROWS, small_bounded
-
-
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if small_bounded(df, MAX_BROADCAST_ROWS) else df
 
 
 def type_playbooks(triaged: DataFrame, severity_canon_col: str = "severity_canon") -> DataFrame:
     """Respond by alert type first, falling back to the score-based response."""
-    t = F.lower(strip_ws(F.col("alert_type")))
+    t = F.lower(F.upper(strip_ws(F.col("alert_type"))))
     sev = F.col(severity_canon_col)
     rules = [
         (t.contains("ransomware"), "ransomware", "isolate_host"),
@@ -40,7 +34,7 @@ def scanner_suppress(triaged: DataFrame, indicators: DataFrame) -> DataFrame:
     """Close alerts raised by known internal scanners as false positives."""
     scanners = indicators.filter(F.col("kind") == F.lit("scanner")).select(strip_ws(F.col("value")).alias("_src")).distinct()
     j = triaged.withColumn("_src", strip_ws(F.col("source_ip"))).join(
-        _maybe_broadcast(scanners.withColumn("_hit", F.lit(True))), "_src", "left")
+        scanners.withColumn("_hit", F.lit(True)), "_src", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return j.select("alert_id", "source_ip", hit.alias("suppressed"),
                     F.when(hit, F.lit("CLOSED")).otherwise(F.col("status")).alias("status"),
@@ -54,7 +48,7 @@ def severity_escalate(triaged_with_dest: DataFrame, indicators: DataFrame) -> Da
     a = triaged_with_dest.filter(strip_ws(F.col("destination_ip_raw")) != F.lit("")).select(
         "alert_id", strip_ws(F.col("destination_ip_raw")).alias("destination_ip"),
         F.col("severity_canon").alias("severity_before"))
-    j = a.join(_maybe_broadcast(bad), "destination_ip", "left")
+    j = a.join(bad, "destination_ip", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     step = first_match([(F.col("severity_before") == F.lit(k), F.lit(v)) for k, v in config.SEVERITY_STEP_UP.items()],
                        F.col("severity_before"))
@@ -69,6 +63,6 @@ def url_reputation(iocs: DataFrame, indicators: DataFrame) -> DataFrame:
         "kind", F.lower(strip_ws(F.col("value"))).alias("_v"), rank.alias("_rank"), "verdict")
     best = listed.groupBy("kind", "_v").agg(F.min(F.struct("_rank", "verdict")).alias("_best"))
     rows = iocs.filter(F.col("kind").isin("url", "domain")).withColumn("_v", F.lower(F.col("value")))
-    j = rows.join(_maybe_broadcast(best), ["kind", "_v"], "left")
+    j = rows.join(best, ["kind", "_v"], "left")
     return j.select("seq", "alert_id", "kind", "value", F.col("_best").isNotNull().alias("listed"),
                     F.col("_best")["verdict"].alias("verdict"))

@@ -1,7 +1,9 @@
 """Batch jobs that write tables: appends with defaults, and command folds.
 
 Every job writes through ``soclake.sources.writers.write_batch``, so a rerun
-of the same batch replaces exactly its own earlier output.
+of the same batch replaces exactly its own earlier output. Unless the caller
+names a batch, its id comes from the rows' sequence numbers: the same input is
+the same batch, and another input never replaces it.
 """
 
 from __future__ import annotations
@@ -40,7 +42,8 @@ def new_alert_rows(inbox: DataFrame, stored_alerts: DataFrame) -> DataFrame:
     )
 
 
-def append_alerts(spark: SparkSession, inbox: DataFrame, stored_alerts: DataFrame, path: str, batch_id: str = "0") -> DataFrame:
+def append_alerts(spark: SparkSession, inbox: DataFrame, stored_alerts: DataFrame, path: str, batch_id: str | None = None) -> DataFrame:
+    batch_id = batch_id or writers.batch_of(inbox)
     writers.write_batch(new_alert_rows(inbox, stored_alerts), path, batch_id, day_of="created_at")
     return writers.read_written(spark, path).select(*ALERT_COLUMNS)
 
@@ -58,7 +61,8 @@ def new_incident_rows(inbox: DataFrame, stored_alerts: DataFrame) -> DataFrame:
 
 
 def append_incidents(spark: SparkSession, inbox: DataFrame, stored_alerts: DataFrame, path: str,
-                     batch_id: str = "0") -> DataFrame:
+                     batch_id: str | None = None) -> DataFrame:
+    batch_id = batch_id or writers.batch_of(inbox)
     existing = writers.read_written(spark, path, exclude_batch=batch_id)
     rows = new_incident_rows(inbox, stored_alerts)
     if existing is not None:
@@ -68,7 +72,8 @@ def append_incidents(spark: SparkSession, inbox: DataFrame, stored_alerts: DataF
 
 
 def append_creation_activity(spark: SparkSession, inbox: DataFrame, stored_alerts: DataFrame, path: str,
-                             batch_id: str = "0") -> DataFrame:
+                             batch_id: str | None = None) -> DataFrame:
+    batch_id = batch_id or writers.batch_of(inbox)
     existing = writers.read_written(spark, path, exclude_batch=batch_id)
     inc = new_incident_rows(inbox, stored_alerts).select("seq", "incident_id", "created_at")
     rows = with_activity_ids(creation_activity(inc), existing).withColumn(
@@ -79,8 +84,9 @@ def append_creation_activity(spark: SparkSession, inbox: DataFrame, stored_alert
 
 
 def run_incident_commands(spark: SparkSession, incidents: DataFrame, cmds: DataFrame, root: str,
-                          batch_id: str = "0", existing_activity: DataFrame | None = None) -> DataFrame:
+                          batch_id: str | None = None, existing_activity: DataFrame | None = None) -> DataFrame:
     """Validate and fold commands; write rejections, UI activity and the new incident state."""
+    batch_id = batch_id or writers.batch_of(cmds)
     validated = validate_commands(cmds, incidents)
     stage = f"{root}/_commands/batch={batch_id}"
     validated.write.mode("overwrite").parquet(stage)
@@ -95,7 +101,8 @@ def run_incident_commands(spark: SparkSession, incidents: DataFrame, cmds: DataF
     return writers.read_written(spark, f"{root}/incidents").select(*INCIDENT_COLUMNS)
 
 
-def run_alert_commands(spark: SparkSession, alerts: DataFrame, cmds: DataFrame, root: str, batch_id: str = "0") -> DataFrame:
+def run_alert_commands(spark: SparkSession, alerts: DataFrame, cmds: DataFrame, root: str, batch_id: str | None = None) -> DataFrame:
+    batch_id = batch_id or writers.batch_of(cmds)
     state = apply_alert_commands(alerts, cmds)
     writers.write_batch(state, f"{root}/alerts", batch_id, day_of="created_at")
     return writers.read_written(spark, f"{root}/alerts").select(*ALERT_COLUMNS)

@@ -159,7 +159,7 @@ def triage(spark, tables_dir):
     paths = TriagePaths(new_run_dir(spark, "triage"))
     current = jobs.write_intel(spark, intel.refresh_intel(t.intel_responses), paths.intel)
     run_triage(spark, t.alert_inbox, current, t.alert_store, paths)
-    return scoring.triage_view(spark.read.parquet(f"{paths.stage}/batch=0"))
+    return scoring.triage_view(spark.read.parquet(paths.stage))
 
 
 def triage_summary(spark, tables_dir):

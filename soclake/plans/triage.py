@@ -103,6 +103,8 @@ class TriagePaths:
     @property
     def quarantine(self): return f"{self.root}/quarantine"
     @property
+    def runs(self): return f"{self.root}/run_counts"
+    @property
     def stage(self): return f"{self.root}/_stage"
     @property
     def intel(self): return f"{self.root}/intel_current"
@@ -113,7 +115,7 @@ ALERT_TABLE_COLUMNS = ("alert_id", "seq", "alert_type", "severity", "source_ip",
 
 
 def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame, stored_alerts: DataFrame,
-               paths: TriagePaths, batch_id: str = "0", existing_incidents: DataFrame | None = None,
+               paths: TriagePaths, batch_id: str | None = None, existing_incidents: DataFrame | None = None,
                existing_activity: DataFrame | None = None) -> dict:
     """Run triage over one batch and write every table; returns row counts.
 
@@ -122,6 +124,7 @@ def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame,
     read that copy; the scored alerts are staged once more and every sink
     reads them, so a lost executor recomputes from a stage, not the inbox.
     """
+    batch_id = batch_id or writers.batch_of(inbox)
     parsed_path = f"{paths.stage}_parsed/batch={batch_id}"
     parsed = ingest.with_reasons(ingest.parse_inbox(inbox.select("seq", "received_at", "payload"), P.CORE_FIELDS))
     rejected = F.size("reasons") > 0
@@ -134,8 +137,7 @@ def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame,
 
     cands = parsed.filter(~rejected)
     firsts = ingest.first_per_id(cands, stored_alerts)
-    # The current-intel table is a written table: counting it reads file footers only.
-    wide = score_alerts(ingest.kept_rows(cands, firsts), intel_current, intel_current.count())
+    wide = score_alerts(ingest.kept_rows(cands, firsts), intel_current)
     stage = f"{paths.stage}/batch={batch_id}"
     wide.drop("payload", "reasons").write.mode("overwrite").parquet(stage)
     wide = spark.read.parquet(stage)
@@ -147,7 +149,7 @@ def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame,
     if existing_incidents is not None:
         incidents = incidents.join(existing_incidents.select("incident_id"), "incident_id", "left_anti")
     writers.write_batch(incidents, paths.incidents, batch_id, day_of="created_at")
-    written_incidents = spark.read.parquet(paths.incidents).filter(F.col(writers.BATCH_COL) == batch_id)
+    written_incidents = writers.read_written(spark, paths.incidents, only_batch=batch_id)
 
     activity = with_activity_ids(
         creation_activity(written_incidents.select("seq", "incident_id", "created_at")),
@@ -159,8 +161,10 @@ def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame,
 
     c = parsed.agg(F.count(F.lit(1)).alias("inbox"), F.count_if(rejected).alias("quarantined")).first()
     accepted = wide.count()
-    return {"inbox": c["inbox"], "accepted": accepted, "quarantined": c["quarantined"],
-            "duplicates": c["inbox"] - accepted - c["quarantined"]}
+    counts = {"inbox": c["inbox"], "accepted": accepted, "quarantined": c["quarantined"],
+              "duplicates": c["inbox"] - accepted - c["quarantined"]}
+    writers.write_batch(spark.createDataFrame([tuple(counts.values())], ", ".join(f"{k} bigint" for k in counts)), paths.runs, batch_id)
+    return counts
 
 
 def with_activity_ids(rows: DataFrame, existing: DataFrame | None, step_col: str | None = None) -> DataFrame:

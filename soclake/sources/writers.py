@@ -8,16 +8,32 @@ a row twice, and a partial write is repaired by the retry.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StringType, StructField, StructType
 
 BATCH_COL = "batch"
 DAY_COL = "day"
+#: Readers skip folders whose names start with an underscore.
+SCHEMA_DIR = "_rows_schema"
+
+
+def batch_of(df: DataFrame, key: str = "seq") -> str:
+    """A batch id that depends only on the keys of ``df``: the same input gives the same id."""
+    n, mix = df.agg(F.count(key), F.sum(F.xxhash64(key).cast("decimal(20,0)"))).first()
+    return f"{n}-{int(mix or 0) % 2**64:016x}"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: str, day_of: str | None = None) -> None:
-    """Write one batch's rows, replacing that batch's earlier output only."""
+    """Write one batch's rows, replacing that batch's earlier output only.
+
+    A batch may be empty. The table's schema is kept beside its rows, so it can be read before any row came.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/{SCHEMA_DIR}"):
+        spark.createDataFrame([(df.schema.json(),)], "value string").write.mode("overwrite").text(f"{path}/{SCHEMA_DIR}")
     out = df.withColumn(BATCH_COL, F.lit(str(batch_id)))
     parts = [BATCH_COL]
     if day_of is not None:
@@ -27,20 +43,17 @@ def write_batch(df: DataFrame, path: str, batch_id: str, day_of: str | None = No
         .partitionBy(*parts).parquet(path))
 
 
-def read_written(spark: SparkSession, path: str, schema_of: DataFrame | None = None,
-                 exclude_batch: str | None = None) -> DataFrame | None:
-    """Read a written table back without its partition columns (None if absent)."""
-    try:
-        df = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
+def read_written(spark: SparkSession, path: str, exclude_batch: str | None = None, only_batch: str | None = None) -> DataFrame | None:
+    """Read a written table back without its partition columns (None if no batch was ever written)."""
+    if not path_exists(spark, f"{path}/{SCHEMA_DIR}"):
         return None
+    rows = StructType.fromJson(json.loads(spark.read.text(f"{path}/{SCHEMA_DIR}").first()[0]))
+    df = spark.read.schema(StructType([*rows, StructField(BATCH_COL, StringType())])).parquet(path)
     if exclude_batch is not None:
         df = df.filter(F.col(BATCH_COL) != F.lit(str(exclude_batch)))
-    cols = [c for c in df.columns if c not in (BATCH_COL, DAY_COL)]
-    df = df.select(*cols)
-    if schema_of is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of.schema.fields])
-    return df
+    if only_batch is not None:
+        df = df.filter(F.col(BATCH_COL) == F.lit(str(only_batch)))
+    return df.select(*rows.names)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

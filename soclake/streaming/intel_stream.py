@@ -30,7 +30,7 @@ def stream_intel_refresh(spark: SparkSession, intel_path: str, root: str,
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         bid = str(batch_id)
         writers.write_batch(latest_responses(batch), partial_path, bid)
-        mine = spark.read.parquet(partial_path).filter(F.col(writers.BATCH_COL) == bid).select("ip")
+        mine = writers.read_written(spark, partial_path, only_batch=bid).select("ip")
         allp = writers.read_written(spark, partial_path).join(mine, "ip", "left_semi")
         writers.write_batch(_decode(reduce_partials(allp), FEEDS).select(*INTEL_COLUMNS), current_path, bid)
 
@@ -41,6 +41,7 @@ def stream_intel_refresh(spark: SparkSession, intel_path: str, root: str,
 
 def current_intel(spark: SparkSession, current_path: str) -> DataFrame:
     """The newest upserted version of every ip."""
-    raw = spark.read.parquet(current_path).withColumn("_b", F.col(writers.BATCH_COL).cast("long"))
+    rows = writers.read_written(spark, current_path).schema
+    raw = spark.read.schema(rows.add(writers.BATCH_COL, "string")).parquet(current_path).withColumn("_b", F.col(writers.BATCH_COL).cast("long"))
     newest = raw.groupBy("ip").agg(F.max_by(F.struct(*INTEL_COLUMNS[1:]), "_b").alias("v"))
     return newest.select("ip", *[F.col(f"v.{c}").alias(c) for c in INTEL_COLUMNS[1:]])

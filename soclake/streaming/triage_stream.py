@@ -73,16 +73,22 @@ def stream_dedup_windowed(spark: SparkSession, inbox_path: str, root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Bounded-state deduplication: ids are remembered for one hour of arrival time.
 
-    ``dropDuplicatesWithinWatermark`` keeps state per alert id until the
-    watermark (greatest received_at minus one hour) passes it, then drops it.
+    Each micro-batch keeps the lowest seq per alert id and compares it only with ids that were accepted at
+    most an hour before the batch's oldest row; older ones are never read again.
     """
+    kept_path = f"{root}/windowed_dedup"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        bid = str(batch_id)
+        parsed = ingest.parse_inbox(batch.select("seq", "received_at", "payload"), P.CORE_FIELDS)
+        rows = ingest.candidates(parsed).select("seq", "alert_id", "received_at")
+        firsts = rows.groupBy("alert_id").agg(F.min(F.struct("seq", "received_at")).alias("first")).select("first.seq", "alert_id", "first.received_at")
+        earlier = _earlier(spark, kept_path, bid, ["alert_id", "received_at"])
+        if earlier is not None:
+            since = batch.agg(F.min("received_at") - F.expr("INTERVAL 1 HOUR")).first()[0]
+            firsts = firsts.join(earlier.where(F.col("received_at") >= F.lit(since)).select("alert_id"), "alert_id", "left_anti")
+        writers.write_batch(firsts.select("seq", "alert_id", "received_at"), kept_path, bid)
+
     src = stream_source(spark, inbox_path, schema_of(spark, inbox_path), max_files_per_trigger)
-    parsed = ingest.parse_inbox(src.select("seq", "received_at", "payload"), P.CORE_FIELDS)
-    rows = ingest.candidates(parsed).select("seq", "alert_id", F.col("received_at").cast("timestamp").alias("received_at"))
-    deduped = rows.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["alert_id"])
-    out = f"{root}/windowed_dedup"
-    q = (deduped.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", f"{root}/_checkpoints/windowed").outputMode("append")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(rows.schema).parquet(out)
+    run_available(src, per_batch, f"{root}/_checkpoints/windowed")
+    return writers.read_written(spark, kept_path).select("seq", "alert_id", "received_at")

@@ -133,8 +133,9 @@ def test_payload_parsing_of_odd_bodies(spark):
               'null', '[{"alert_id": "x"}]', '', 'ALERT host down', '{"alert_id": "A-2"', '{"alert_id": "A-3"} tail',
               '{"alert_id": "A-4", "alert_id": "A-5"}', ' {"alert_id": "A-6", "alert_type": null}\n']
     df = spark.createDataFrame([(b,) for b in bodies], "payload string").withColumn("p", payload.parse_payload(F.col("payload")))
-    rows = df.select(payload.is_malformed(F.col("payload"), F.col("p")).alias("m"), "p.alert_id", "p.attacker_ip",
-                     "p.severity", "p.source_ip", "p.alert_type").collect()
+    names = ("alert_id", "attacker_ip", "severity", "source_ip", "alert_type")
+    malformed = payload.is_malformed(F.col("payload"), F.col("p"))
+    rows = df.select(malformed.alias("m"), *[payload.field(F.col("p"), malformed, n).alias(n) for n in names]).collect()
     assert [r.m for r in rows] == [False, True, True, True, True, True, True, False, False]
     assert (rows[0].alert_id, rows[0].attacker_ip, rows[0].severity, rows[0].source_ip) == ("A-1", "1232", "true", '{"k":[1,2]}')
     assert rows[7].alert_id == "A-5"
