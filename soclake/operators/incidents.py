@@ -27,7 +27,8 @@ def distinct_commands(cmds: DataFrame) -> DataFrame:
 
 def validate_commands(cmds: DataFrame, incidents: DataFrame) -> DataFrame:
     """Commands with their rejection reasons, ``accepted`` and whether the incident exists."""
-    ids = incidents.select("incident_id").distinct().withColumn("_known", F.lit(True))
+    # Stored ids are unique; without an aggregate above the shuffle, a hot incident's partition can be split.
+    ids = incidents.select("incident_id").withColumn("_known", F.lit(True))
     c = distinct_commands(cmds).join(ids, "incident_id", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     api = F.col("channel") == F.lit("api")
@@ -188,3 +189,15 @@ REQUESTED_INCIDENTS_SQL = ("SELECT * FROM incident_store WHERE incident_id IN "
                            "(SELECT incident_id FROM incident_commands)")
 INCIDENT_ID_EXISTS_SQL = ("SELECT incident_id, incident_id IN (SELECT incident_id FROM incident_store) AS \"exists\" "
                           "FROM (SELECT DISTINCT incident_id FROM incident_commands)")
+
+
+def incident_sla(incidents: DataFrame, cmds: DataFrame) -> DataFrame:
+    """Per priority: incidents, those that an analyst's accepted command answered, and minutes until the first.
+
+    The earliest time counts, not the lowest sequence number, and may lie before the incident's creation.
+    Repeated deliveries of a command change nothing.
+    """
+    first = validate_commands(cmds, incidents).filter("accepted").groupBy("incident_id").agg(F.min("ts").alias("first_ts"))
+    minutes = (F.unix_micros("first_ts") - F.unix_micros("created_at")) / F.lit(60_000_000.0)
+    return incidents.select("incident_id", "priority", "created_at").join(first, "incident_id", "left").select("priority", minutes.alias("minutes")).groupBy("priority").agg(
+        F.count(F.lit(1)).alias("incidents"), F.count("minutes").alias("responded"), F.avg("minutes").alias("mean_minutes"), F.median("minutes").alias("median_minutes"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from soclake import config
 from soclake.functions.coerce import coerce_bool, coerce_int, coerce_str, is_object, vfield, vtype
-from soclake.functions.payload import single_object
+from soclake.functions.payload import is_malformed, parse_payload, single_object
 from soclake.functions.risk import engine_score
 from soclake.functions.text import strip_ws
 
@@ -273,3 +273,23 @@ def intel_coverage(ips: DataFrame, intel: DataFrame) -> DataFrame:
     return wide.select("ips", F.explode(rows).alias("r")).select(
         "r.provider", F.col("ips").cast("bigint").alias("ips"), F.col("r.ok").cast("bigint").alias("ok"),
         F.col("r.failed").cast("bigint").alias("failed"), F.col("r.missing").cast("bigint").alias("missing"))
+
+
+def intel_freshness(intel: DataFrame, as_of: str = "2026-03-29T00:00:00Z") -> DataFrame:
+    """Age in hours of each provider's newest response per ip, and whether it succeeded.
+
+    A failed newest response is still the current one. Providers without a feed of their own succeed with
+    status 200 and a body that is one JSON object.
+    """
+    newest = intel.groupBy("provider", "ip").agg(F.max(F.struct("fetched_at", "body", "http_status")).alias("r"))
+    rows = newest.select("provider", "ip", F.col("r.fetched_at").alias("fetched_at"), F.col("r.http_status").alias("http_status"), F.col("r.body").alias("body"))
+    feeds = None
+    for p in FEEDS:
+        mine = _decode(rows.filter(F.col("provider") == p).select("provider", "ip", "fetched_at", F.struct("fetched_at", "body", "http_status").alias(p)), (p,))
+        mine = mine.select(F.lit(p).alias("provider"), "ip", F.col(f"{p}_ok").alias("ok"))
+        feeds = mine if feeds is None else feeds.unionByName(mine)
+    body = F.col("body")
+    plain = (F.col("http_status") == 200) & (F.size(parse_payload(body)) == 1) & ~is_malformed(body, parse_payload(body))
+    others = rows.filter(~F.col("provider").isin(*FEEDS)).select("provider", "ip", F.coalesce(plain, F.lit(False)).alias("ok"))
+    age = (F.unix_micros(F.to_timestamp(F.lit(as_of))) - F.unix_micros("fetched_at")) / F.lit(3_600_000_000.0)
+    return rows.join(feeds.unionByName(others), ["provider", "ip"]).select("provider", "ip", "fetched_at", age.alias("age_hours"), "ok")

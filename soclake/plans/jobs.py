@@ -112,3 +112,20 @@ def write_intel(spark: SparkSession, current: DataFrame, path: str) -> DataFrame
     """Write the current-intel table, clustered by ip so lookups prune row groups."""
     current.repartitionByRange("ip").sortWithinPartitions("ip").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def cascade_deletes(spark: SparkSession, alerts: DataFrame, incidents: DataFrame, log: DataFrame, root: str) -> DataFrame:
+    """Write the incidents whose alert still exists and the activity whose incident remains; return the orphans.
+
+    An incident without an alert takes its activity with it.
+    """
+    marked = incidents.join(alerts.select("alert_id").withColumn("has_alert", F.lit(True)), "alert_id", "left")
+    marked.write.parquet(f"{root}/_incidents")
+    marked = spark.read.parquet(f"{root}/_incidents")
+    remaining = marked.filter("has_alert").select(*incidents.columns)
+    remaining.write.parquet(f"{root}/incidents")
+    ids = spark.read.parquet(f"{root}/incidents").select("incident_id")
+    log.join(ids, "incident_id", "left_semi").write.parquet(f"{root}/incident_activity")
+    lost = log.join(ids, "incident_id", "left_anti")
+    return marked.filter("has_alert is null").select(F.lit("incident_store").alias("table_name"), F.col("incident_id").alias("row_id"), F.col("alert_id").alias("parent_id")).union(
+        lost.select(F.lit("incident_log"), F.col("activity_id").cast("string"), "incident_id"))

@@ -508,3 +508,21 @@ def stream_intel_refresh(spark, tables_dir):
     from soclake.streaming.intel_stream import stream_intel_refresh as run
     _t(spark, tables_dir)
     return run(spark, _path(tables_dir, "intel_responses"), new_run_dir(spark, "stream-intel"))
+
+
+# ---- response times and freshness ------------------------------------------
+
+def incident_sla(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return incidents.incident_sla(t.incident_store, t.incident_commands)
+
+
+def intel_freshness(spark, tables_dir):
+    return intel.intel_freshness(_t(spark, tables_dir).intel_responses)
+
+
+def cascade_deletes(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return jobs.cascade_deletes(
+        spark, alert_state.apply_alert_commands(t.alert_store, t.alert_commands),
+        incidents.apply_incident_commands(t.incident_store, t.incident_commands), t.incident_log, new_run_dir(spark, "cascade"))
