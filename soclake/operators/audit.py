@@ -47,12 +47,11 @@ def audit_timeline(trail: DataFrame) -> DataFrame:
                          gap.alias("gap_seconds"))
 
 
-def audit_retention(trail: DataFrame, as_of: str = "2026-03-29T00:00:00Z", days: int = 7) -> DataFrame:
-    """Tier each distinct event: live when within ``days`` of ``as_of`` (or later), else archive."""
+def audit_retention(trail: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+    """The distinct events with their UTC day and tier: live when within ``days`` of ``as_of`` (or later), else archive."""
     cutoff = F.to_timestamp(F.lit(as_of)) - F.expr(f"INTERVAL {int(days)} DAYS")
-    ev = trail.select("event_id", "event_time").distinct()
-    return ev.select("event_id", F.to_date("event_time").alias("event_day"),
-                     F.when(F.col("event_time") >= cutoff, F.lit("live")).otherwise(F.lit("archive")).alias("tier"))
+    tier = F.when(F.col("event_time") >= cutoff, F.lit("live")).otherwise(F.lit("archive"))
+    return trail.dropDuplicates(["event_id"]).withColumns({"event_day": F.to_date("event_time"), "tier": tier})
 
 
 # Reference SQL (DuckDB dialect) for the audit log queries.

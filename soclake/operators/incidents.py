@@ -43,10 +43,6 @@ def validate_commands(cmds: DataFrame, incidents: DataFrame) -> DataFrame:
                     (F.size(reasons) == 0).alias("accepted"), known.alias("known"))
 
 
-def command_validate(cmds: DataFrame, incidents: DataFrame) -> DataFrame:
-    return validate_commands(cmds, incidents).select("seq", "incident_id", "op", "channel", "reasons", "accepted")
-
-
 def counted_commands(validated: DataFrame) -> DataFrame:
     """Commands that change state: accepted and naming a stored incident."""
     return validated.filter(F.col("accepted") & F.col("known"))
@@ -86,7 +82,12 @@ def _appended_notes(stored, notes):
 
 def apply_incident_commands(incidents: DataFrame, cmds: DataFrame) -> DataFrame:
     """Current incident state after folding every accepted command in seq order."""
-    folded = fold_commands(counted_commands(validate_commands(cmds, incidents)))
+    return apply_validated_commands(incidents, validate_commands(cmds, incidents))
+
+
+def apply_validated_commands(incidents: DataFrame, validated: DataFrame) -> DataFrame:
+    """As ``apply_incident_commands``, for commands that ``validate_commands`` has already judged."""
+    folded = fold_commands(counted_commands(validated))
     j = incidents.join(folded, "incident_id", "left").filter(~F.coalesce(F.col("deleted"), F.lit(False)))
     return j.select(
         "incident_id", "seq", "alert_id", "title", "priority",

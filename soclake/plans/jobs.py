@@ -16,8 +16,9 @@ from soclake.functions import payload as P
 from soclake.functions.risk import normalized_severity
 from soclake.operators import ingest
 from soclake.operators.alert_state import ALERT_COLUMNS, apply_alert_commands
+from soclake.operators.audit import audit_retention
 from soclake.operators.incidents import (
-    INCIDENT_COLUMNS, activity_derive, apply_incident_commands, validate_commands,
+    INCIDENT_COLUMNS, activity_derive, apply_validated_commands, validate_commands,
 )
 from soclake.plans.triage import creation_activity, with_activity_ids
 from soclake.sources import writers
@@ -87,20 +88,25 @@ def run_incident_commands(spark: SparkSession, incidents: DataFrame, cmds: DataF
                           batch_id: str | None = None, existing_activity: DataFrame | None = None) -> DataFrame:
     """Validate and fold commands; write rejections, UI activity and the new incident state."""
     batch_id = batch_id or writers.batch_of(cmds)
-    validated = validate_commands(cmds, incidents)
-    stage = f"{root}/_commands/batch={batch_id}"
-    validated.write.mode("overwrite").parquet(stage)
-    validated = spark.read.parquet(stage)
-    writers.write_batch(validated.filter(~F.col("accepted")).select("seq", "incident_id", "op", "value", "channel", "ts", "reasons"),
-                        f"{root}/rejected_commands", batch_id)
+    validated = record_commands(spark, validate_commands(cmds, incidents), root, batch_id)
     act = activity_derive(validated)
     act_rows = with_activity_ids(act, existing_activity, step_col="step")
     writers.write_batch(act_rows, f"{root}/incident_activity", batch_id, day_of="created_at")
-    state = apply_incident_commands(incidents, cmds)
+    state = apply_validated_commands(incidents, validated)
     writers.write_batch(state, f"{root}/incidents", batch_id, day_of="created_at")
     return writers.read_written(spark, f"{root}/incidents").select(*INCIDENT_COLUMNS)
 
 
+def record_commands(spark: SparkSession, validated: DataFrame, root: str, batch_id: str) -> DataFrame:
+    """Stage validated commands once, write the rejected ones with their reasons, and return all."""
+    stage = f"{root}/_commands/batch={batch_id}"
+    validated.write.mode("overwrite").parquet(stage)
+    validated = spark.read.schema(validated.schema).parquet(stage)
+    writers.write_batch(validated.filter(~F.col("accepted")).select("seq", "incident_id", "op", "value", "channel", "ts", "reasons"),
+                        f"{root}/rejected_commands", batch_id)
+    return validated
+
+
 def run_alert_commands(spark: SparkSession, alerts: DataFrame, cmds: DataFrame, root: str, batch_id: str | None = None) -> DataFrame:
     batch_id = batch_id or writers.batch_of(cmds)
     state = apply_alert_commands(alerts, cmds)
@@ -108,6 +114,25 @@ def run_alert_commands(spark: SparkSession, alerts: DataFrame, cmds: DataFrame,
     return writers.read_written(spark, f"{root}/alerts").select(*ALERT_COLUMNS)
 
 
+def append_rows(spark: SparkSession, rows: DataFrame, path: str, batch_id: str, key: str, day_of: str | None = None) -> DataFrame:
+    """Add those rows to a written table whose ``key`` no other batch has written; returns the whole table."""
+    existing = writers.read_written(spark, path, exclude_batch=batch_id)
+    if existing is not None:
+        rows = rows.join(existing.select(key), key, "left_anti").select(*rows.columns)
+    writers.write_batch(rows, path, batch_id, day_of=day_of)
+    return writers.read_written(spark, path)
+
+
+def split_audit_log(spark: SparkSession, trail: DataFrame, root: str, as_of: str) -> DataFrame:
+    """Write the audit log's distinct events as two sets, ``archive`` and ``live``, each with a folder per UTC day.
+
+    Returns each event's id, day and tier as written.
+    """
+    tiered = audit_retention(trail, as_of)
+    tiered.hint("rebalance", "tier", "event_day").write.partitionBy("tier", "event_day").parquet(f"{root}/audit")
+    return spark.read.schema(tiered.schema).parquet(f"{root}/audit").select("event_id", "event_day", "tier")
+
+
 def write_intel(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
     """Write the current-intel table, clustered by ip so lookups prune row groups."""
     current.repartitionByRange("ip").sortWithinPartitions("ip").write.mode("overwrite").parquet(path)

@@ -20,6 +20,8 @@ from soclake.plans.triage import (
     run_triage, triage_tables,
 )
 from soclake.session import apply_engine_conf, new_run_dir
+from soclake.sources import writers
+from soclake.sources.files import read_incident_csv, write_incident_csv
 from soclake.sources.tables import Tables
 
 
@@ -44,8 +46,10 @@ def alert_normalize(spark, tables_dir):
 
 
 def alert_quarantine(spark, tables_dir):
+    """Write the rejected alerts with their reasons to a table of their own and return it."""
     inbox = _t(spark, tables_dir).alert_inbox
-    return ingest.alert_quarantine(ingest.parse_inbox(inbox.select("seq", "received_at", "payload"), P.CORE_FIELDS))
+    rejected = ingest.alert_quarantine(ingest.parse_inbox(inbox.select("seq", "received_at", "payload"), P.CORE_FIELDS))
+    return jobs.append_rows(spark, rejected, f"{new_run_dir(spark, 'quarantine')}/quarantine", writers.batch_of(inbox), "seq")
 
 
 def alert_dedup(spark, tables_dir):
@@ -191,7 +195,10 @@ def playbook_select(spark, tables_dir):
 
 
 def action_outbox(spark, tables_dir):
-    return _outbox(_frames(spark, tables_dir).triaged)
+    """Write one instruction per accepted alert for the responders and return the outbox."""
+    rows = _outbox(_frames(spark, tables_dir).triaged)
+    batch = writers.batch_of(_t(spark, tables_dir).alert_inbox)
+    return jobs.append_rows(spark, rows, f"{new_run_dir(spark, 'outbox')}/action_outbox", batch, "alert_id")
 
 
 def incident_derive(spark, tables_dir):
@@ -235,7 +242,10 @@ def attacker_top_k(spark, tables_dir, k: int = 10):
 
 
 def audit_events(spark, tables_dir):
-    return audit.audit_events(_frames(spark, tables_dir).wide)
+    """Append the triage stages' events to an audit table, by UTC day, and return it."""
+    rows = audit.audit_events(_frames(spark, tables_dir).wide)
+    batch = writers.batch_of(_t(spark, tables_dir).alert_inbox)
+    return jobs.append_rows(spark, rows, f"{new_run_dir(spark, 'audit')}/audit_events", batch, "event_id", day_of="event_time")
 
 
 # ---- stored-table writes --------------------------------------------------
@@ -264,8 +274,11 @@ def write_activity(spark, tables_dir):
 # ---- incident and alert commands ------------------------------------------
 
 def command_validate(spark, tables_dir):
+    """Judge every analyst command on incidents; the rejected ones are written with their reasons."""
     t = _t(spark, tables_dir)
-    return incidents.command_validate(t.incident_commands, t.incident_store)
+    judged = jobs.record_commands(spark, incidents.validate_commands(t.incident_commands, t.incident_store),
+                                  new_run_dir(spark, "commands"), writers.batch_of(t.incident_commands))
+    return judged.select("seq", "incident_id", "op", "channel", "reasons", "accepted")
 
 
 def activity_derive(spark, tables_dir):
@@ -421,6 +434,13 @@ def report_rows(spark, tables_dir):
     return analytics.report_rows(_incidents(spark, tables_dir))
 
 
+def export_csv(spark, tables_dir):
+    """Write all incidents as a CSV report, newest first, and read it back."""
+    path = f"{new_run_dir(spark, 'report')}/incidents.csv"
+    write_incident_csv(_incidents(spark, tables_dir), path)
+    return read_incident_csv(spark, path)
+
+
 def incidents_by_status(spark, tables_dir):
     return analytics.incidents_by_status(_incidents(spark, tables_dir), "INVESTIGATING")
 
@@ -461,7 +481,8 @@ def audit_timeline(spark, tables_dir):
 
 
 def audit_retention(spark, tables_dir):
-    return audit.audit_retention(_t(spark, tables_dir).audit_trail)
+    """Write the audit log as a live set of seven days and an archive; returns every event's tier."""
+    return jobs.split_audit_log(spark, _t(spark, tables_dir).audit_trail, new_run_dir(spark, "retention"), "2026-03-29T00:00:00Z")
 
 
 # ---- streaming ------------------------------------------------------------

@@ -45,11 +45,13 @@ def apply_engine_conf(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared working folder: ``spark.checkpoint.dir``.
 
-    When the cluster names none (a local session), one is chosen under the
-    session's warehouse folder and registered as the checkpoint folder.
+    A local session that names none gets one under its warehouse folder. On a
+    cluster that folder may not be shared, so the setting is required there.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         if base.startswith("file:"):
             base = base[len("file:"):]

@@ -39,6 +39,8 @@ def write_batch(df: DataFrame, path: str, batch_id: str, day_of: str | None = No
     if day_of is not None:
         out = out.withColumn(DAY_COL, F.date_format(F.col(day_of), "yyyy-MM-dd"))
         parts = [DAY_COL, BATCH_COL]
+        # One task writes a small day's rows, and several share a large day: few files, and no task with too much.
+        out = out.hint("rebalance", DAY_COL)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts).parquet(path))
 

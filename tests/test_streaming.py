@@ -3,6 +3,7 @@
 import os
 import shutil
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 
@@ -16,12 +17,15 @@ from tests.helpers import rows_of_spark
 
 
 def _split(src: str, parts: int, order: str) -> str:
-    """Lay a table out as several files (one per micro-batch) in a new folder."""
+    """Lay a table out as several files (one per micro-batch) in a new folder, a second apart: streams read by age."""
     out = tempfile.mkdtemp(prefix="soclake-stream-in-")
     t = pq.read_table(src).sort_by(order)
     step = -(-t.num_rows // parts)
+    now = time.time()
     for i in range(parts):
-        pq.write_table(t.slice(i * step, step), os.path.join(out, f"part-{i:03d}.parquet"))
+        path = os.path.join(out, f"part-{i:03d}.parquet")
+        pq.write_table(t.slice(i * step, step), path)
+        os.utime(path, (now, now + i - parts))
     return out
 
 
