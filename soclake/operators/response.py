@@ -66,3 +66,18 @@ def url_reputation(iocs: DataFrame, indicators: DataFrame) -> DataFrame:
     j = rows.join(best, ["kind", "_v"], "left")
     return j.select("seq", "alert_id", "kind", "value", F.col("_best").isNotNull().alias("listed"),
                     F.col("_best")["verdict"].alias("verdict"))
+
+
+def indicator_sightings(inbox: DataFrame, iocs: DataFrame, indicators: DataFrame) -> DataFrame:
+    """How often, and when first and last, the received alerts named each listed indicator (case-blind)."""
+    kind = F.col("kind")
+    found_as = F.when(kind == "scanner", "ip").when(kind == "sender", "email").when(kind.isin("ip", "domain", "url", "hash"), kind)
+    listed = indicators.select("*", found_as.alias("_kind"), F.lower(strip_ws(F.col("value"))).alias("_v"))
+    seen = iocs.select("seq", "alert_id", kind.alias("_kind"), F.lower(strip_ws(F.col("value"))).alias("_v")).join(
+        listed.select("_kind", "_v"), ["_kind", "_v"], "left_semi").distinct()
+    counts = seen.join(inbox.select("seq", "received_at"), "seq").groupBy("_kind", "_v").agg(
+        F.count("*").alias("sightings"), F.count_distinct("alert_id").alias("alerts"),
+        F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
+    return listed.join(counts, ["_kind", "_v"], "left").select(
+        "indicator_id", "kind", "value", "verdict", F.coalesce("sightings", F.lit(0)).cast("long").alias("sightings"),
+        F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"), "first_seen", "last_seen")

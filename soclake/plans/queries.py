@@ -226,6 +226,12 @@ def url_reputation(spark, tables_dir):
     return response.url_reputation(ingest.ioc_extract(t.alert_inbox), t.indicator_list)
 
 
+def indicator_sightings(spark, tables_dir):
+    """Look back through the whole inbox for every known indicator."""
+    t = _t(spark, tables_dir)
+    return response.indicator_sightings(t.alert_inbox, ingest.ioc_extract(t.alert_inbox), t.indicator_list)
+
+
 def enrichment_accuracy(spark, tables_dir):
     from soclake.functions.text import is_blank, strip_ws
     f = _frames(spark, tables_dir, ("expected_enrichment_result",))
