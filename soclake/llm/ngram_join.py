@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soclake.llm.components import components
-from soclake.llm.staging import staged
+from soclake.llm.staging import discard, staged
 from soclake.llm.words import as_bytes, in_blocks, mixed, shingle_sets
 
 SKETCH_BITS = 18
@@ -116,7 +116,7 @@ def ngram_components(df: DataFrame, key: str = "doc_id", text: str = "text", wid
     # Rows with equal sets become one; it stands for all of them.
     filled = sets.where("n > 0 and doc is not null")
     same = staged(filled.groupBy("whole", "n").agg(F.min("doc").alias("first"), F.count("*").alias("copies")), "equal_sets")
-    copies = filled.select("doc", "whole", "n").join(same.where("copies > 1"), ["whole", "n"]).select(F.col("doc").alias("a"), F.col("first").alias("b"))
+    copies = staged(filled.select("doc", "whole", "n").join(same.where("copies > 1"), ["whole", "n"]).select(F.col("doc").alias("a"), F.col("first").alias("b")), "copies")
     distinct = filled.join(same.select("whole", "n", F.col("first").alias("doc")), ["whole", "n", "doc"], "left_semi")
     tokens = distinct.select("doc", "n", F.posexplode("tokens").alias("at", "token")).select("token", "doc", "n", (F.col("n") - F.col("at")).alias("left"))
 
@@ -124,6 +124,8 @@ def ngram_components(df: DataFrame, key: str = "doc_id", text: str = "text", wid
     leaders = staged(tokens.groupBy("token").agg(F.count("*").alias("holders"), F.max(F.struct("left", (-F.col("doc")).alias("minus"), "n")).alias("top"))
                      .where("holders > 1").select("token", (-F.col("top.minus")).alias("leader"), F.col("top.n").alias("leader_n"), F.col("top.left").alias("leader_left")), "leaders")
     shared = staged(tokens.join(leaders, "token"), "shared_tokens")
+    sizes = staged(sets.select("doc", "n"), "set_sizes")
+    discard(sets, same, leaders)
     to_leaders = staged(shared.where("doc != leader").where(_can_link("n", "left", "leader_n", "leader_left", percent))
                         .select(F.col("doc").alias("a"), F.col("leader").alias("b")).distinct(), "leader_pairs")
     held = shared.select("doc").distinct()
@@ -131,10 +133,12 @@ def ngram_components(df: DataFrame, key: str = "doc_id", text: str = "text", wid
     linked = staged(_compared(to_leaders, texts, width, percent), "leader_links")
     groups = staged(components(linked), "groups")
 
-    others = _pairs_across_groups(shared, groups, percent).join(to_leaders, ["a", "b"], "left_anti")
-    across = _compared(staged(others, "group_pairs"), texts, width, percent)
+    others = staged(_pairs_across_groups(shared, groups, percent).join(to_leaders, ["a", "b"], "left_anti"), "group_pairs")
+    discard(shared, groups, to_leaders)
+    across = staged(_compared(others, texts, width, percent), "group_links")
+    discard(texts, others)
     found = components(linked.union(across).union(copies)).select(F.col("node").alias("doc"), "component")
-    return sets.select("doc", "n").join(staged(found.distinct(), "components"), "doc", "left").select(
+    return sizes.join(staged(found.distinct(), "components"), "doc", "left").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
 
 
