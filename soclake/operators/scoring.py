@@ -124,3 +124,11 @@ def triage_summary(triaged: DataFrame) -> DataFrame:
     )
 
 
+def rescore_alerts(stored: DataFrame, intel_current: DataFrame) -> DataFrame:
+    """Stored alerts with a valid attacker address, scored anew with current reputation, beside what was stored."""
+    before = stored.select(
+        "alert_id", "seq", "severity", "attacker_ip", F.col("created_at").alias("received_at"), F.col("risk_score").alias("score_before"),
+        F.col("risk_level").alias("level_before"), F.col("action_taken").alias("action_before"))
+    return enriched_only(score_alerts(before, intel_current)).select(
+        "alert_id", "ip", "score_before", "level_before", "action_before", F.col("risk_score").cast("int").alias("risk_score"), "risk_level",
+        "action_taken", "partial_enrichment", (~F.col("level_before").eqNullSafe(F.col("risk_level"))).alias("level_changed"))

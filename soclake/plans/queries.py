@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soclake.functions import payload as P
-from soclake.operators import alert_state, analytics, audit, incidents, ingest, intel, response, scoring
+from soclake.operators import alert_state, analytics, audit, incidents, ingest, intel, response, scoring, sessions
 from soclake.plans import jobs
 from soclake.plans.triage import (
     ALERT_TABLE_COLUMNS, TriagePaths, action_outbox as _outbox, incident_derive as _incident_derive,
@@ -247,6 +247,17 @@ def attacker_top_k(spark, tables_dir, k: int = 10):
     return top.withColumn("position", F.row_number().over(Window.orderBy(F.col("alerts").desc(), F.col("ip").asc())).cast("bigint"))
 
 
+def attack_sessions(spark, tables_dir):
+    """Accepted alerts grouped into attacks, so that analysts look into one attack instead of many alerts."""
+    return sessions.attack_sessions(scoring.enriched_only(_frames(spark, tables_dir).wide))
+
+
+def rescore_alerts(spark, tables_dir):
+    """Where stored alerts would get another risk level or response with today's reputation."""
+    t = _t(spark, tables_dir)
+    return scoring.rescore_alerts(t.alert_store, intel.refresh_intel(t.intel_responses))
+
+
 def audit_events(spark, tables_dir):
     """Append the triage stages' events to an audit table, by UTC day, and return it."""
     rows = audit.audit_events(_frames(spark, tables_dir).wide)
