@@ -2,7 +2,8 @@
 
 Common words ("the", "of") are spread evenly through prose but are rare in menus and boilerplate. Each one
 starts a signature: the next two content words. A document's fingerprint is its set of signatures as hashes,
-so a change touches only the signatures around it. Fingerprints are compared by Jaccard similarity, and
+so a change touches only the signatures around it. Where common words are missing, every pair of words is a
+signature, so that tables, lists and other languages are read whole. Fingerprints are compared by Jaccard similarity, and
 only where their sizes allow the wanted value. Only built-in DataFrame functions run on the texts.
 """
 
@@ -23,17 +24,37 @@ COMMON_WORDS = (
 MARK = "\u0001"
 CHAIN = rf"{MARK}(?=[{MARK} ]*([^{MARK} ]+[{MARK} ]+[^{MARK} ]+))"
 
+#: Stands at both ends of a text.
+EDGE = "\u0002"
+
+#: Two words in a row, wherever they begin in a stretch without common words.
+PAIR = rf"(?<![^{MARK}{EDGE} ])(?=([^{MARK}{EDGE} ]+ [^{MARK}{EDGE} ]+))"
+
+#: A stretch at an end of the text, or one of more than eight words.
+READ_WHOLE = f"{EDGE}|^(?:[^ ]+ ){{8}}"
+
+
+def _chains_and_pairs(marked: Column) -> Column:
+    """The signatures in a text whose common words are replaced by MARK."""
+    chains = F.regexp_extract_all(F.concat(F.lit(f"{MARK} "), marked), F.lit(CHAIN), F.lit(1))
+    stretches = F.split(F.concat(F.lit(EDGE), marked, F.lit(EDGE)), f" ?{MARK}[{MARK} ]*")
+    bare = F.filter(stretches, lambda s: s.rlike(READ_WHOLE))
+    return F.concat(chains, F.regexp_extract_all(F.array_join(bare, MARK), F.lit(PAIR), F.lit(1)))
+
 
 def signatures(text: Column) -> Column:
     """The distinct hashes (below 2**32) of a text's signatures.
 
-    The start of a text counts as a common word. A text with fewer than two content words has one signature,
-    all its words; a text without letters and digits has none, and neither has null.
+    The start of a text counts as a common word. All pairs of words are signatures before a text's first common
+    word, after its last, and between common words that are more than eight words apart. A text with fewer than
+    two content words has one signature, all its words; a text without letters and digits has none, and neither
+    has null.
     """
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " "))
     marked = F.array_join(F.transform(F.split(plain, " "), lambda w: F.when(w.isin(*COMMON_WORDS), MARK).otherwise(w)), " ")
-    chains = F.regexp_extract_all(F.concat(F.lit(f"{MARK} "), marked), F.lit(CHAIN), F.lit(1))
-    hashed = F.array_distinct(F.transform(chains, lambda c: F.xxhash64(c).bitwiseAND(F.lit(0xFFFFFFFF))))
+    # Bound as the one element of an array, so that it is computed once for both kinds of signature.
+    found = F.flatten(F.transform(F.array(marked), _chains_and_pairs))
+    hashed = F.array_distinct(F.transform(found, lambda c: F.xxhash64(c).bitwiseAND(F.lit(0xFFFFFFFF))))
     whole = F.when(plain == "", F.array().cast("array<long>")).otherwise(F.array(F.xxhash64(plain).bitwiseAND(F.lit(0xFFFFFFFF))))
     return F.when(F.size(hashed) > 0, hashed).otherwise(whole)
 
