@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soclake.llm import language_id, language_model, license_scan, mixing, ngram_join, packing, secret_scan, spot_signatures, url_rules
+from soclake.llm import language_id, language_model, license_scan, mixing, ngram_join, packing, secret_scan, source_divergence, spot_signatures, url_rules
 from soclake.llm.exact_copies import ExactCopies
 from soclake.llm.staging import share_package
 from soclake.sources.tables import read_table
@@ -93,3 +93,8 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address may be used."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def differing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which words tell them apart."""
+    return source_divergence.source_divergence(_documents(spark, tables_dir))
