@@ -29,16 +29,16 @@ ADDED = 5
 #: Cells (term and source) that one task compares at a time.
 CELLS = 4_000_000
 
-_BLOCK = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("chunk", pa.string()), ("docs", pa.list_(pa.int16())), ("sources", pa.list_(pa.string())),
-                    ("counts", pa.list_(pa.int64()))])
+_BLOCK = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("chunk", pa.string()), ("documents", pa.int64()), ("docs", pa.list_(pa.int16())),
+                    ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
 
 
 def _lists(starts: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
 
 
-def _block_counts(block: int, lang: pa.Array, source: pa.Array, text: pa.Array) -> pa.RecordBatch:
-    """A row for each language and chunk in the block: the numbers of its documents, and its count in each source."""
+def _block_counts(block: int, lang: pa.Array, source: pa.Array, text: pa.Array, listed: int) -> pa.RecordBatch:
+    """A row for each language and chunk in the block, with its count in each source."""
     chunks = pc.ascii_split_whitespace(pc.ascii_lower(text))
     coded = chunks.flatten().dictionary_encode()
     lang, source = lang.dictionary_encode(), source.dictionary_encode()
@@ -57,17 +57,20 @@ def _block_counts(block: int, lang: pa.Array, source: pa.Array, text: pa.Array)
     item_starts[1:] |= source_of[doc[1:]] != source_of[doc[:-1]]
     rows, items = np.flatnonzero(row_starts), np.flatnonzero(item_starts)
     in_items = np.searchsorted(items, rows)
+    documents = np.diff(np.append(rows, len(chunk)))
+    few = documents < listed
+    docs = doc[np.repeat(few, documents)].astype(np.int16)
     sums = np.add.reduceat(times, items) if len(items) else times
     return pa.RecordBatch.from_arrays([
         pa.array(np.full(len(rows), block, np.int64)), lang.dictionary.take(pa.array(lang_of[doc[rows]])), coded.dictionary.take(pa.array(chunk[rows])),
-        _lists(rows, pa.array(doc.astype(np.int16))), _lists(in_items, source.dictionary.take(pa.array(source_of[doc[items]]))), _lists(in_items, pa.array(sums.astype(np.int64)))],
+        pa.array(documents, pa.int64()), _lists(np.cumsum(few * documents) - few * documents, pa.array(docs)), _lists(in_items, source.dictionary.take(pa.array(source_of[doc[items]]))), _lists(in_items, pa.array(sums.astype(np.int64)))],
         schema=_BLOCK)
 
 
-def chunk_counts(df: DataFrame, text: str, block_bytes: int = 16 << 20) -> DataFrame:
-    """(block, lang, chunk, docs, sources, counts) for blocks of rows that hold about ``block_bytes`` of text.
+def chunk_counts(df: DataFrame, text: str, listed: int, block_bytes: int = 32 << 20) -> DataFrame:
+    """(block, lang, chunk, documents, docs, sources, counts) for blocks of rows that hold about ``block_bytes`` of text.
 
-    ``docs`` numbers the rows within their block.
+    ``docs`` numbers the rows within their block if they are fewer than ``listed``, and is empty otherwise.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -79,28 +82,36 @@ def chunk_counts(df: DataFrame, text: str, block_bytes: int = 16 << 20) -> DataF
                 held = reach[first - 1] if first else 0
                 end = min(max(int(np.searchsorted(reach, held + block_bytes)), first + 1), first + 30_000)
                 part = slice(first, end)
-                yield _block_counts(block, lang[part], source[part], texts[part])
+                yield _block_counts(block, lang[part], source[part], texts[part], listed)
                 first, block = end, block + 1
 
-    return df.select("lang", "source", text).mapInArrow(run, "block long, lang string, chunk string, docs array<short>, sources array<string>, counts array<long>")
+    schema = "block long, lang string, chunk string, documents long, docs array<short>, sources array<string>, counts array<long>"
+    return df.select("lang", "source", text).mapInArrow(run, schema)
 
 
 def term_counts(df: DataFrame, text: str = "text", least_documents: int = 30) -> DataFrame:
     """(lang, source, term, n): how often each term occurs, for terms in ``least_documents`` documents of their language.
 
-    Each row of ``df`` is a document; null counts as empty. Only A-Z is lower-cased.
+    A term is in at least as many documents as any of its chunks, and in at most as many as all of them together. Only
+    where that leaves the question open are its distinct documents counted. Each row of ``df`` is a document; null
+    counts as empty. Only A-Z is lower-cased.
     """
-    chunks = staged(chunk_counts(df, text), "chunk_counts")
-    terms = chunks.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-    found = chunks.join(terms, "chunk").groupBy("block", "lang", "term").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("docs")))).cast("long").alias("documents"),
-        F.flatten(F.collect_list(F.arrays_zip("sources", "counts"))).alias("items"))
-    in_blocks = staged(found.drop("block"), "block_terms")
-    discard(chunks)
-    kept = in_blocks.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents).drop("documents")
-    each = in_blocks.join(kept, ["lang", "term"]).select("lang", "term", F.explode("items").alias("item"))
+    chunks = staged(chunk_counts(df, text, least_documents), "chunk_counts")
+    in_langs = chunks.select("chunk", "lang", "documents").repartition("chunk").groupBy("chunk", "lang").agg(F.sum("documents").alias("documents"))
+    split = in_langs.groupBy("chunk").agg(F.collect_list(F.struct("lang", "documents")).alias("langs")).select(
+        "chunk", "langs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
+    terms = staged(split.select("chunk", "term", F.inline("langs")), "chunk_terms")
+    bounds = terms.groupBy("lang", "term").agg(F.sum("documents").alias("most"), F.max("documents").alias("least")).where(F.col("most") >= least_documents)
+    frequent = terms.join(bounds, ["lang", "term"]).select("lang", "chunk", "term", (F.col("least") >= least_documents).alias("sure"))
+    found = staged(chunks.join(frequent, ["lang", "chunk"]).select("block", "lang", "term", "sure", F.when(~F.col("sure"), F.col("docs")).alias("docs"), "sources", "counts"), "found_terms")
+    discard(chunks, terms)
+
+    distinct = found.where("not sure").groupBy("block", "lang", "term").agg(F.size(F.array_distinct(F.flatten(F.collect_list("docs")))).alias("documents"))
+    enough = distinct.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents)
+    kept = found.where("sure").unionByName(found.where("not sure").join(enough.select("lang", "term"), ["lang", "term"], "left_semi"))
+    each = kept.select("lang", "term", F.explode(F.arrays_zip("sources", "counts")).alias("item"))
     counts = staged(each.groupBy("lang", F.col("item.sources").alias("source"), "term").agg(F.sum("item.counts").alias("n")), "term_counts")
-    discard(in_blocks)
+    discard(found)
     return counts
 
 
