@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soclake.llm import language_id, language_model, license_scan, mixing, ngram_join, packing, secret_scan, source_divergence, spot_signatures, url_rules
+from soclake.llm import language_id, language_model, license_scan, mixing, ngram_join, packing, personal_data, secret_scan, source_divergence, spot_signatures, url_rules
 from soclake.llm.exact_copies import ExactCopies
 from soclake.llm.staging import share_package
 from soclake.sources.tables import read_table
@@ -98,3 +98,8 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def differing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much the sources of each language differ in their words, and which words tell them apart."""
     return source_divergence.source_divergence(_documents(spark, tables_dir))
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document, also where they are written another way."""
+    return personal_data.find_personal_data(_documents(spark, tables_dir))
