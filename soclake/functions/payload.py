@@ -3,8 +3,9 @@
 An alert body is a JSON text. Every known field is read as a string with an
 explicit schema: a JSON string is kept unchanged, any other value becomes its
 compact JSON text, and null or a missing key gives null. A body that is not a
-single JSON object is *malformed*: it is parsed as the only element of an array,
-so that a second object or any other text after the first can't go unnoticed.
+single JSON object is *malformed*: it is parsed as the first of two elements of
+an array. The second holds the body's own hash, which no body can contain, so
+none can end the array itself and hide what follows.
 """
 
 from pyspark.sql import Column
@@ -29,20 +30,34 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_WS = " \t\n\r"
 
 
+def _closed_by(body: Column, key: str) -> Column:
+    """The body in an array, before an object whose ``key`` is the body's hash."""
+    return F.concat(F.lit("["), body, F.lit(f',{{"{key}":"'), F.md5(body), F.lit('"}]'))
+
+
+def _is_single(body: Column, parsed: Column, key: str) -> Column:
+    begins = F.substring(F.ltrim(body, F.lit(_JSON_WS)), 1, 1) == F.lit("{")
+    return F.coalesce(begins & (F.size(parsed) == 2) & (parsed[1][key] == F.md5(body)), F.lit(False))
+
+
 def parse_payload(payload: Column) -> Column:
-    """The objects of a body as structs of all known fields (as text); null for broken JSON."""
-    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
+    """An alert body as a struct of all known fields (as text) and its end mark; null for broken JSON."""
+    return F.from_json(_closed_by(payload, "alert_id"), PAYLOAD_SCHEMA, STRICT_JSON)
 
 
 def is_malformed(payload: Column, parsed: Column) -> Column:
     """True unless the body is a single JSON object."""
-    return (
-        payload.isNull()
-        | parsed.isNull()
-        | (F.size(parsed) != 1)
-        | (F.substring(F.ltrim(payload, F.lit(_JSON_WS)), 1, 1) != F.lit("{"))
-        | (F.substring(F.rtrim(payload, F.lit(_JSON_WS)), -1, 1) != F.lit("}"))
-    )
+    return ~_is_single(payload, parsed, "alert_id")
+
+
+def object_fields(body: Column, names: tuple[str, ...] = ()) -> Column:
+    """These fields of a text that is one JSON object, as variants; null for any other text.
+
+    Of a repeated key, the last value counts.
+    """
+    schema = "array<struct<" + "".join(f"{n} variant, " for n in names) + "_end string>>"
+    parsed = F.from_json(_closed_by(body, "_end"), schema, STRICT_JSON)
+    return F.when(_is_single(body, parsed, "_end"), parsed[0])
 
 
 def field(parsed: Column, malformed: Column, name: str) -> Column:
@@ -51,10 +66,10 @@ def field(parsed: Column, malformed: Column, name: str) -> Column:
 
 
 def single_object(body: Column) -> Column:
-    """A text that is one JSON object and nothing else, as a variant; null for any other text."""
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    closed = F.substring(F.rtrim(body, F.lit(_JSON_WS)), -1, 1) == F.lit("}")
-    return F.when(closed & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    """A text that is one JSON object without repeated keys, as a variant; null for any other text."""
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), F.md5(body), F.lit('"]')))
+    closed = F.try_variant_get(listed, "$[1]", "string") == F.md5(body)
+    return F.when(closed, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def has_key(payload: Column, malformed: Column, key: str) -> Column:

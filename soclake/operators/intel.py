@@ -6,8 +6,8 @@ it is chosen with a ``max`` over a struct, a partial aggregate, so an address
 fetched millions of times is reduced map-side. All providers are reduced in
 one ``groupBy(ip)``: one shuffle for the whole current-intel table.
 
-Bodies are parsed once into a VARIANT. A body that fails to parse (truncated,
-or holding a repeated key) counts as a failed fetch.
+Bodies are parsed once into a VARIANT. A body that fails to parse counts as a
+failed fetch; so does one with a repeated key, except for noise and exposure.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from soclake import config
 from soclake.functions.coerce import coerce_bool, coerce_int, coerce_str, is_object, vfield, vtype
-from soclake.functions.payload import is_malformed, parse_payload, single_object
+from soclake.functions.payload import object_fields, single_object
 from soclake.functions.risk import engine_score
 from soclake.functions.text import strip_ws
 
@@ -36,8 +36,9 @@ def _parsed(resp: Column) -> Column:
     return single_object(resp["body"])
 
 
-def _ok200(resp: Column, v: Column) -> Column:
-    return F.coalesce(resp.isNotNull() & (resp["http_status"] == 200) & is_object(v), F.lit(False))
+def _succeeded(resp: Column, fields: Column) -> Column:
+    """Status 200 and a body that is one object, whose ``fields`` are thus not null."""
+    return F.coalesce((resp["http_status"] == 200) & fields.isNotNull(), F.lit(False))
 
 
 _ENGINE_KEYS = ("malicious", "suspicious", "harmless", "undetected")
@@ -200,34 +201,33 @@ def latest_status(intel: DataFrame, provider: str) -> DataFrame:
     if provider in FEED_SPECS:
         d = _decode(latest, (provider,))
         return d.select("ip", F.col(f"{provider}_ok").alias("ok"))
-    v = single_object(r["body"])
-    return latest.select("ip", _ok200(r, v).alias("ok"))
+    return latest.select("ip", _succeeded(r, object_fields(r["body"])).alias("ok"))
 
 
 def noise_columns(resp: Column, v: Column) -> dict:
-    seen = _ok200(resp, v)
-    cls = F.lower(strip_ws(F.try_variant_get(vfield(v, "$.classification"), "$", "string")))
+    seen = _succeeded(resp, v)
+    cls = F.lower(strip_ws(F.try_variant_get(v["classification"], "$", "string")))
     classification = F.when(seen & cls.isNotNull() & (cls != ""), cls).otherwise(F.lit("unknown"))
-    noise = seen & coerce_bool(vfield(v, "$.noise"))
-    riot = seen & coerce_bool(vfield(v, "$.riot"))
+    noise = seen & coerce_bool(v["noise"])
+    riot = seen & coerce_bool(v["riot"])
     prio = F.when(noise, F.lit("LOW")).when(~noise & (classification == "malicious"), F.lit("HIGH"))
     return {"seen": seen, "noise": noise, "riot": riot, "classification": classification, "noise_priority": prio}
 
 
-def _elements(v: Column, path: str, kind: str, target: str) -> Column:
+def _elements(v: Column, kind: str, target: str) -> Column:
     """The elements of a JSON array that have one type; null where there is no array."""
-    own = F.filter(F.try_variant_get(v, path, "array<variant>"), lambda x: F.schema_of_variant(x) == kind)
+    own = F.filter(F.try_variant_get(v, "$", "array<variant>"), lambda x: F.schema_of_variant(x) == kind)
     return F.transform(own, lambda x: F.try_variant_get(x, "$", target))
 
 
 def exposure_columns(resp: Column, v: Column) -> dict:
-    ok = _ok200(resp, v)
+    ok = _succeeded(resp, v)
     empty_i = F.array().cast("array<int>")
     empty_s = F.array().cast("array<string>")
-    ports = _elements(v, "$.ports", "BIGINT", "int")
-    vulns_list = F.try_variant_get(v, "$.vulns", "array<string>")
-    vulns_map = F.try_variant_get(v, "$.vulns", "map<string,variant>")
-    hostnames = _elements(v, "$.hostnames", "STRING", "string")
+    ports = _elements(v["ports"], "BIGINT", "int")
+    vulns_list = _elements(v["vulns"], "STRING", "string")
+    vulns_map = F.try_variant_get(v["vulns"], "$", "map<string,variant>")
+    hostnames = _elements(v["hostnames"], "STRING", "string")
     return {
         "ports": F.when(ok & ports.isNotNull(), ports).otherwise(empty_i),
         "vulns": F.when(ok & vulns_list.isNotNull(), vulns_list)
@@ -240,8 +240,8 @@ def exposure_columns(resp: Column, v: Column) -> dict:
 def provider_context(intel: DataFrame, provider: str) -> DataFrame:
     """Newest noise or exposure response per ip, decoded."""
     latest = latest_responses(intel, (provider,))
-    staged = latest.select("ip", provider, single_object(F.col(provider)["body"]).alias("v"))
-    fn = noise_columns if provider == "noise" else exposure_columns
+    fn, fields = (noise_columns, ("noise", "riot", "classification")) if provider == "noise" else (exposure_columns, ("ports", "vulns", "hostnames"))
+    staged = latest.select("ip", provider, object_fields(F.col(provider)["body"], fields).alias("v"))
     return staged.select("ip", *[c.alias(k) for k, c in fn(F.col(provider), F.col("v")).items()])
 
 
@@ -250,12 +250,12 @@ def provider_states(intel: DataFrame) -> DataFrame:
     latest = latest_responses(intel, ALL_PROVIDERS)
     decoded = _decode(latest, FEEDS)
     others = latest.select("ip", *[F.col(p).alias(f"{p}__r") for p in ALL_PROVIDERS],
-                           *[_parsed(F.col(p)).alias(f"{p}__v") for p in ("noise", "exposure")])
+                           *[object_fields(F.col(p)["body"]).alias(f"{p}__v") for p in ("noise", "exposure")])
     j = others.join(decoded.select("ip", *[f"{p}_ok" for p in FEEDS]), "ip")
     cols = [F.col("ip")]
     for p in ALL_PROVIDERS:
         r = F.col(f"{p}__r")
-        ok = F.col(f"{p}_ok") if p in FEEDS else _ok200(r, F.col(f"{p}__v"))
+        ok = F.col(f"{p}_ok") if p in FEEDS else _succeeded(r, F.col(f"{p}__v"))
         cols.append(F.when(r.isNotNull(), F.when(ok, F.lit("ok")).otherwise(F.lit("failed"))).alias(p))
     return j.select(*cols)
 
@@ -288,8 +288,7 @@ def intel_freshness(intel: DataFrame, as_of: str = "2026-03-29T00:00:00Z") -> Da
         mine = _decode(rows.filter(F.col("provider") == p).select("provider", "ip", "fetched_at", F.struct("fetched_at", "body", "http_status").alias(p)), (p,))
         mine = mine.select(F.lit(p).alias("provider"), "ip", F.col(f"{p}_ok").alias("ok"))
         feeds = mine if feeds is None else feeds.unionByName(mine)
-    body = F.col("body")
-    plain = (F.col("http_status") == 200) & (F.size(parse_payload(body)) == 1) & ~is_malformed(body, parse_payload(body))
+    plain = (F.col("http_status") == 200) & object_fields(F.col("body")).isNotNull()
     others = rows.filter(~F.col("provider").isin(*FEEDS)).select("provider", "ip", F.coalesce(plain, F.lit(False)).alias("ok"))
     age = (F.unix_micros(F.to_timestamp(F.lit(as_of))) - F.unix_micros("fetched_at")) / F.lit(3_600_000_000.0)
     return rows.join(feeds.unionByName(others), ["provider", "ip"]).select("provider", "ip", "fetched_at", age.alias("age_hours"), "ok")

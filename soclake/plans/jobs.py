@@ -44,9 +44,8 @@ def new_alert_rows(inbox: DataFrame, stored_alerts: DataFrame) -> DataFrame:
 
 
 def append_alerts(spark: SparkSession, inbox: DataFrame, stored_alerts: DataFrame, path: str, batch_id: str | None = None) -> DataFrame:
-    batch_id = batch_id or writers.batch_of(inbox)
-    writers.write_batch(new_alert_rows(inbox, stored_alerts), path, batch_id, day_of="created_at")
-    return writers.read_written(spark, path).select(*ALERT_COLUMNS)
+    """Write new alerts whose id no other batch has written; returns the whole table."""
+    return append_rows(spark, new_alert_rows(inbox, stored_alerts), path, batch_id or writers.batch_of(inbox), "alert_id", day_of="created_at").select(*ALERT_COLUMNS)
 
 
 def new_incident_rows(inbox: DataFrame, stored_alerts: DataFrame) -> DataFrame:
@@ -64,12 +63,7 @@ def new_incident_rows(inbox: DataFrame, stored_alerts: DataFrame) -> DataFrame:
 def append_incidents(spark: SparkSession, inbox: DataFrame, stored_alerts: DataFrame, path: str,
                      batch_id: str | None = None) -> DataFrame:
     batch_id = batch_id or writers.batch_of(inbox)
-    existing = writers.read_written(spark, path, exclude_batch=batch_id)
-    rows = new_incident_rows(inbox, stored_alerts)
-    if existing is not None:
-        rows = rows.join(existing.select("incident_id"), "incident_id", "left_anti")
-    writers.write_batch(rows, path, batch_id, day_of="created_at")
-    return writers.read_written(spark, path).select(*INCIDENT_COLUMNS)
+    return append_rows(spark, new_incident_rows(inbox, stored_alerts), path, batch_id, "incident_id", day_of="created_at").select(*INCIDENT_COLUMNS)
 
 
 def append_creation_activity(spark: SparkSession, inbox: DataFrame, stored_alerts: DataFrame, path: str,
@@ -77,6 +71,9 @@ def append_creation_activity(spark: SparkSession, inbox: DataFrame, stored_alert
     batch_id = batch_id or writers.batch_of(inbox)
     existing = writers.read_written(spark, path, exclude_batch=batch_id)
     inc = new_incident_rows(inbox, stored_alerts).select("seq", "incident_id", "created_at")
+    if existing is not None:
+        created = existing.where((F.col("activity_type") == "CREATED") & (F.col("activity") == config.CREATED_ACTIVITY)).select("incident_id")
+        inc = inc.join(created, "incident_id", "left_anti")
     rows = with_activity_ids(creation_activity(inc), existing).withColumn(
         "performed_by", F.coalesce("performed_by", F.lit(config.ACTIVITY_DEFAULT_ACTOR)))
     writers.write_batch(rows, path, batch_id, day_of="created_at")

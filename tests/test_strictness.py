@@ -13,7 +13,7 @@ from soclake.sources.tables import Tables
 from soclake.streaming.triage_stream import stream_dedup_windowed, stream_triage
 
 # Deliberately broken bodies, made up for the tests.
-NOT_ONE_OBJECT = ['{"alert_id":"a"}{"alert_id":"b"}', '{"alert_id":"a"} x}', "{'alert_id':'a'}", '{"alert_id":NaN}', '{"alert_id":"a"},{}', '{"alert_id":"a"', "[]", "", '{"a":1}]']
+NOT_ONE_OBJECT = ['{"alert_id":"a"}{"alert_id":"b"}', '{"alert_id":"a"} x}', "{'alert_id':'a'}", '{"alert_id":NaN}', '{"alert_id":"a"},{}', '{"alert_id":"a"', "[]", "", '{"a":1}]', '{"alert_id":"a"}] x}', '{"alert_id":"a"},{"alert_id":"b"}] {}', '"a"', "7"]
 
 
 def test_only_single_objects_are_parsed(spark):
@@ -25,12 +25,15 @@ def test_only_single_objects_are_parsed(spark):
 
 def test_provider_bodies_are_single_objects(spark):
     good = '{"data":{"abuseConfidenceScore":90}}'
-    rows = [("abuse", f"10.0.0.{i}", b) for i, b in enumerate([good, good + " x}", good + good, good + ","])]
-    rows += [("exposure", "10.0.0.9", '{"ports":[80,"443",null,22],"hostnames":["a",7]}')]
+    rows = [("abuse", f"10.0.0.{i}", b) for i, b in enumerate([good, good + " x}", good + good, good + ",", good + "] x}", '{"data":{"abuseConfidenceScore":9},"data":{"abuseConfidenceScore":90}}'])]
+    rows += [("exposure", "10.0.0.9", '{"ports":[80,"443",null,22],"hostnames":["a",7],"vulns":["v",7,null]}'), ("exposure", "10.0.0.8", '{"ports":[1],"vulns":{"b":{},"a":1}}'), ("exposure", "10.0.0.7", '{"ports":[1]}] x}')]
+    rows += [("noise", "10.0.0.9", '{"noise":false,"noise":true,"classification":" Benign "}'), ("noise", "10.0.0.8", '{"noise":true}] x}')]
     intel = spark.createDataFrame(rows, "provider string, ip string, body string").withColumn("http_status", F.lit(200)).withColumn("fetched_at", F.current_timestamp())
-    assert {r.ip: r.abuse_score for r in feed_abuse(intel).collect()} == {"10.0.0.0": 90, "10.0.0.1": 0, "10.0.0.2": 0, "10.0.0.3": 0}
-    exposed = provider_context(intel, "exposure").first()
-    assert (exposed.ports, exposed.hostnames) == ([80, 22], ["a"])
+    assert {r.ip: r.abuse_score for r in feed_abuse(intel).collect()} == {"10.0.0.0": 90} | {f"10.0.0.{i}": 0 for i in range(1, 6)}
+    exposed = {r.ip: (r.ports, r.vulns, r.hostnames) for r in provider_context(intel, "exposure").collect() if r.ip > "10.0.0.6"}
+    assert exposed == {"10.0.0.9": ([80, 22], ["v"], ["a"]), "10.0.0.8": ([1], ["a", "b"], []), "10.0.0.7": ([], [], [])}
+    noise = {r.ip: (r.seen, r.noise, r.classification) for r in provider_context(intel, "noise").collect() if r.ip > "10.0.0.7"}
+    assert noise == {"10.0.0.9": (True, True, "benign"), "10.0.0.8": (False, False, "unknown")}
 
 
 def test_batches_of_a_day_stay_apart(spark, small_dir):
@@ -38,10 +41,19 @@ def test_batches_of_a_day_stay_apart(spark, small_dir):
     odd, even = (t.alert_inbox.where(F.col("seq") % 2 == k) for k in (1, 0))
     first = jobs.append_alerts(spark, odd, t.alert_store, path).count()
     both = jobs.append_alerts(spark, even, t.alert_store, path).count()
-    assert both == first + jobs.new_alert_rows(even, t.alert_store).count() > first
+    assert both == jobs.new_alert_rows(t.alert_inbox, t.alert_store).count() > first
     assert jobs.append_alerts(spark, odd, t.alert_store, path).count() == both
 
 
+def test_each_incident_is_created_once(spark, small_dir):
+    t, path = Tables(spark, small_dir), tempfile.mkdtemp() + "/activity"
+    jobs.seed_table(t.incident_log, path)
+    new = jobs.new_alert_rows(t.alert_inbox, t.alert_store).count()
+    for batch in (t.alert_inbox.where("seq % 2 = 1"), t.alert_inbox, t.alert_inbox.where("seq % 2 = 1")):
+        found = jobs.append_creation_activity(spark, batch, t.alert_store, path)
+    assert found.count() == found.select("activity_id").distinct().count() == t.incident_log.count() + new
+
+
 def test_nothing_accepted(spark, small_dir):
     t, root = Tables(spark, small_dir), tempfile.mkdtemp()
     inbox = t.alert_inbox.withColumn("payload", F.lit("{"))
