@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from soclake.functions import risk as R
 from soclake.functions.ip import lookup_ip
 from soclake.operators.intel import enrichment_columns
-from soclake.operators.joins import lookup_join
+from soclake.operators.joins import busy_keys, lookup_join
 
 
 def severity_score(parsed: DataFrame) -> DataFrame:
@@ -27,17 +27,22 @@ def severity_score(parsed: DataFrame) -> DataFrame:
     )
 
 
-def enrich(accepted: DataFrame, intel_current: DataFrame) -> DataFrame:
-    """Accepted alerts with ``ip`` (valid stripped address or null) and reputation."""
-    staged = accepted.withColumn("ip", lookup_ip(F.col("attacker_ip")))
-    joined = lookup_join(staged, intel_current, "ip", "ip", "seq")
+def enrich(accepted: DataFrame, intel_current: DataFrame, received: DataFrame | None = None) -> DataFrame:
+    """Accepted alerts with ``ip`` (valid stripped address or null) and reputation.
+
+    Busy addresses are found in ``received``, a written table that holds the accepted alerts, or else in these.
+    """
+    ip = lookup_ip(F.col("attacker_ip"))
+    staged = accepted.withColumn("ip", ip)
+    busy = busy_keys((accepted if received is None else received).select(ip.alias("ip")), "ip")
+    joined = lookup_join(staged, intel_current, "ip", "ip", "seq", busy)
     keep = [c for c in staged.columns]
     return joined.select(*keep, *enrichment_columns(joined))
 
 
-def score_alerts(accepted: DataFrame, intel_current: DataFrame) -> DataFrame:
-    """Triage decisions for accepted alerts (wide: keeps enrichment columns)."""
-    e = enrich(accepted, intel_current)
+def score_alerts(accepted: DataFrame, intel_current: DataFrame, received: DataFrame | None = None) -> DataFrame:
+    """Triage decisions for accepted alerts (wide: keeps enrichment columns); see ``enrich`` for ``received``."""
+    e = enrich(accepted, intel_current, received)
     canon = R.canonical_severity(F.col("severity"))
     points = R.severity_points(canon)
     enriched = F.col("ip").isNotNull()

@@ -120,14 +120,28 @@ def append_rows(spark: SparkSession, rows: DataFrame, path: str, batch_id: str,
     return writers.read_written(spark, path)
 
 
-def split_audit_log(spark: SparkSession, trail: DataFrame, root: str, as_of: str) -> DataFrame:
-    """Write the audit log's distinct events as two sets, ``archive`` and ``live``, each with a folder per UTC day.
+def split_audit_log(spark: SparkSession, trail: DataFrame, root: str, as_of: str, days: int = 7) -> DataFrame:
+    """Move events older than ``days`` from the live set to the archive; returns each event's id, day and tier.
 
-    Returns each event's id, day and tier as written.
+    ``trail`` holds events that came since the last run into ``root``; events logged before may be among them. The
+    archive gets a folder per UTC day, and the live set is written anew without what it lost. A run that failed
+    leaves both as they were for readers, and is repeated under its ``as_of``. Runs go forward in time.
     """
-    tiered = audit_retention(trail, as_of)
-    tiered.hint("rebalance", "tier", "event_day").write.partitionBy("tier", "event_day").parquet(f"{root}/audit")
-    return spark.read.schema(tiered.schema).parquet(f"{root}/audit").select("event_id", "event_day", "tier")
+    live, archive, runs = (f"{root}/{t}" for t in ("live", "archive", "runs"))
+    run = as_of.replace(":", "")
+    done = writers.read_written(spark, runs, exclude_batch=run)
+    events, last = trail, None
+    if done is not None and (last := done.agg(F.max("run")).first()[0]):
+        events = trail.unionByName(writers.read_written(spark, live, only_batch=last).select(trail.columns))
+        known = writers.read_written(spark, archive, exclude_batch=run, finished_in=runs).select("event_id")
+        events = events.join(known, "event_id", "left_anti")
+    tiered = audit_retention(events, as_of, days)
+    writers.write_batch(tiered.where("tier = 'archive'").drop("tier"), archive, run, day_of="event_time")
+    writers.write_batch(tiered.where("tier = 'live'").drop("tier"), live, run, day_of="event_time")
+    writers.write_batch(spark.createDataFrame([(run,)], "run string"), runs, run)
+    archived = writers.read_written(spark, archive, finished_in=runs)
+    return archived.select("event_id", "event_day", F.lit("archive").alias("tier")).union(
+        writers.read_written(spark, live, only_batch=run).select("event_id", "event_day", F.lit("live")))
 
 
 def write_intel(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:

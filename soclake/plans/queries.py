@@ -516,6 +516,12 @@ def stream_triage(spark, tables_dir):
                new_run_dir(spark, "stream-triage")).select(*scoring.TRIAGE_COLUMNS)
 
 
+def stream_audit_events(spark, tables_dir):
+    from soclake.streaming.triage_stream import stream_audit_events as run
+    t = _t(spark, tables_dir)
+    return run(spark, _path(tables_dir, "alert_inbox"), t.intel_responses, t.alert_store, new_run_dir(spark, "stream-audit"))
+
+
 def stream_dedup(spark, tables_dir):
     from soclake.streaming.triage_stream import stream_dedup as run
     t = _t(spark, tables_dir)

@@ -1,10 +1,11 @@
 """The triage pipeline: raw inbox alerts to scored, routed alerts.
 
-``triage_frames`` composes the lazy plan: parse -> quarantine -> dedup ->
-enrich -> score -> route. ``run_triage`` is the batch job: it materializes the
-scored alerts once in the shared working folder (cutting lineage), then writes
-alerts, incidents, activity, the action outbox and the quarantine from that
-one copy, each idempotently per batch.
+``triage_frames`` parses the inbox into a written table and composes the rest
+as a plan: quarantine -> dedup -> enrich -> score -> route. ``run_triage`` is
+the batch job: it materializes the scored alerts once in the shared working
+folder (cutting lineage), then writes alerts, incidents, activity, the action
+outbox and the quarantine from that one copy, each idempotently per batch.
+The table of run counts comes last: it names the batches that are complete.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from soclake import config
 from soclake.functions import payload as P
 from soclake.functions import risk as R
 from soclake.operators import ingest
+from soclake.operators.audit import audit_events
 from soclake.operators.intel import refresh_intel
 from soclake.operators.scoring import score_alerts, triage_view
+from soclake.session import new_run_dir
 from soclake.sources import writers
 
 
@@ -36,20 +39,28 @@ class TriageFrames:
         return triage_view(self.wide)
 
 
-def triage_frames(inbox: DataFrame, intel_current: DataFrame, stored_alerts: DataFrame,
-                  extra_fields=()) -> TriageFrames:
+def parse_once(inbox: DataFrame, path: str, extra_fields=()) -> DataFrame:
+    """Write the inbox with its core fields, and why rows can't be stored, to ``path``; only those rows keep their body."""
     fields = tuple(P.CORE_FIELDS) + tuple(f for f in extra_fields if f not in P.CORE_FIELDS)
-    parsed = ingest.parse_inbox(inbox.select("seq", "received_at", "payload"), fields)
-    cands = ingest.candidates(parsed)
+    parsed = ingest.with_reasons(ingest.parse_inbox(inbox.select("seq", "received_at", "payload"), fields))
+    parsed = parsed.withColumn("payload", F.when(F.size("reasons") > 0, F.col("payload")))
+    parsed.write.mode("overwrite").parquet(path)
+    return inbox.sparkSession.read.schema(parsed.schema).parquet(path)
+
+
+def triage_frames(parsed: DataFrame, intel_current: DataFrame, stored_alerts: DataFrame) -> TriageFrames:
+    """Triage of a table that ``parse_once`` wrote."""
+    rejected = F.size("reasons") > 0
+    cands = parsed.filter(~rejected).drop("payload", "reasons")
     firsts = ingest.first_per_id(cands, stored_alerts)
-    kept = ingest.kept_rows(cands, firsts)
-    wide = score_alerts(kept, intel_current)
-    return TriageFrames(parsed, ingest.alert_quarantine(parsed), cands, firsts, wide)
+    wide = score_alerts(ingest.kept_rows(cands, firsts), intel_current, received=cands)
+    return TriageFrames(parsed, parsed.filter(rejected).select("seq", "received_at", "payload", "reasons"), cands, firsts, wide)
 
 
 def triage_tables(inbox: DataFrame, intel: DataFrame, stored_alerts: DataFrame, extra_fields=()) -> TriageFrames:
     """Triage straight from stored provider responses."""
-    return triage_frames(inbox, refresh_intel(intel), stored_alerts, extra_fields)
+    parsed = parse_once(inbox, new_run_dir(inbox.sparkSession, "parsed"), extra_fields)
+    return triage_frames(parsed, refresh_intel(intel), stored_alerts)
 
 
 def incident_derive(triaged: DataFrame) -> DataFrame:
@@ -103,6 +114,8 @@ class TriagePaths:
     @property
     def quarantine(self): return f"{self.root}/quarantine"
     @property
+    def audit(self): return f"{self.root}/audit_events"
+    @property
     def runs(self): return f"{self.root}/run_counts"
     @property
     def stage(self): return f"{self.root}/_stage"
@@ -116,8 +129,8 @@ ALERT_TABLE_COLUMNS = ("alert_id", "seq", "alert_type", "severity", "source_ip",
 
 def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame, stored_alerts: DataFrame,
                paths: TriagePaths, batch_id: str | None = None, existing_incidents: DataFrame | None = None,
-               existing_activity: DataFrame | None = None) -> dict:
-    """Run triage over one batch and write every table; returns row counts.
+               existing_activity: DataFrame | None = None, with_audit: bool = False) -> dict:
+    """Run triage over one batch and write every table, audit events if asked for; returns row counts.
 
     The inbox is parsed once into a compact staged table (core fields, and the
     raw body only for rejected rows). Quarantine, deduplication and the counts
@@ -125,22 +138,13 @@ def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame,
     reads them, so a lost executor recomputes from a stage, not the inbox.
     """
     batch_id = batch_id or writers.batch_of(inbox)
-    parsed_path = f"{paths.stage}_parsed/batch={batch_id}"
-    parsed = ingest.with_reasons(ingest.parse_inbox(inbox.select("seq", "received_at", "payload"), P.CORE_FIELDS))
-    rejected = F.size("reasons") > 0
-    parsed.select("seq", "received_at", F.when(rejected, F.col("payload")).alias("payload"), "malformed",
-                  *P.CORE_FIELDS, "reasons").write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-
-    writers.write_batch(parsed.filter(rejected).select("seq", "received_at", "payload", "reasons"),
-                        paths.quarantine, batch_id)
+    frames = triage_frames(parse_once(inbox, f"{paths.stage}_parsed/batch={batch_id}"), intel_current, stored_alerts)
+    parsed, rejected = frames.parsed, F.size("reasons") > 0
+    writers.write_batch(frames.quarantine, paths.quarantine, batch_id)
 
-    cands = parsed.filter(~rejected)
-    firsts = ingest.first_per_id(cands, stored_alerts)
-    wide = score_alerts(ingest.kept_rows(cands, firsts), intel_current)
     stage = f"{paths.stage}/batch={batch_id}"
-    wide.drop("payload", "reasons").write.mode("overwrite").parquet(stage)
-    wide = spark.read.parquet(stage)
+    frames.wide.write.mode("overwrite").parquet(stage)
+    wide = spark.read.schema(frames.wide.schema).parquet(stage)
     triaged = triage_view(wide)
 
     writers.write_batch(triaged.select(*ALERT_TABLE_COLUMNS), paths.alerts, batch_id, day_of="created_at")
@@ -158,6 +162,8 @@ def run_triage(spark: SparkSession, inbox: DataFrame, intel_current: DataFrame,
     writers.write_batch(activity, paths.activity, batch_id, day_of="created_at")
 
     writers.write_batch(action_outbox(triaged), paths.outbox, batch_id)
+    if with_audit:
+        writers.write_batch(audit_events(wide), paths.audit, batch_id, day_of="event_time")
 
     c = parsed.agg(F.count(F.lit(1)).alias("inbox"), F.count_if(rejected).alias("quarantined")).first()
     accepted = wide.count()

@@ -45,8 +45,13 @@ def write_batch(df: DataFrame, path: str, batch_id: str, day_of: str | None = No
         .partitionBy(*parts).parquet(path))
 
 
-def read_written(spark: SparkSession, path: str, exclude_batch: str | None = None, only_batch: str | None = None) -> DataFrame | None:
-    """Read a written table back without its partition columns (None if no batch was ever written)."""
+def read_written(spark: SparkSession, path: str, exclude_batch: str | None = None, only_batch: str | None = None,
+                 finished_in: str | None = None) -> DataFrame | None:
+    """Read a written table back without its partition columns (None if no batch was ever written).
+
+    ``finished_in`` is the table that a job writes last. With it, only batches that got so far are read, so tables
+    of one job always fit together, even after it failed between two of them.
+    """
     if not path_exists(spark, f"{path}/{SCHEMA_DIR}"):
         return None
     rows = StructType.fromJson(json.loads(spark.read.text(f"{path}/{SCHEMA_DIR}").first()[0]))
@@ -55,6 +60,11 @@ def read_written(spark: SparkSession, path: str, exclude_batch: str | None = Non
         df = df.filter(F.col(BATCH_COL) != F.lit(str(exclude_batch)))
     if only_batch is not None:
         df = df.filter(F.col(BATCH_COL) == F.lit(str(only_batch)))
+    if finished_in is not None:
+        if not path_exists(spark, f"{finished_in}/{SCHEMA_DIR}"):
+            return df.limit(0).select(*rows.names)
+        last = spark.read.schema(f"`{BATCH_COL}` string").parquet(finished_in)
+        df = df.join(last.distinct(), BATCH_COL, "left_semi")
     return df.select(*rows.names)
 
 

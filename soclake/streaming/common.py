@@ -23,9 +23,9 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def run_available(stream: DataFrame, fn, checkpoint: str) -> None:
+def run_available(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now through ``fn(batch_df, batch_id)``, then stop."""
-    q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.outputMode(output_mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 

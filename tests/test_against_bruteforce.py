@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from soclake.plans import queries as Q
+from soclake.sources.tables import Tables
 from tests import bruteforce
 
 
@@ -39,5 +41,6 @@ def test_incident_fold_equals_replay(spark, tables_dir):
 
 def test_ingest_counts_add_up(spark, small_dir):
     f = Q._frames(spark, small_dir)
-    total = f.parsed.count()
-    assert f.triaged.count() + f.quarantine.count() + (f.candidates.count() - f.triaged.count()) == total
+    assert f.parsed.count() == Tables(spark, small_dir).alert_inbox.count() == f.quarantine.count() + f.candidates.count()
+    assert f.firsts.agg(F.sum("copies")).first()[0] == f.candidates.count()
+    assert f.firsts.where("not stored").count() == f.triaged.count()

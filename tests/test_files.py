@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from soclake.operators.audit import audit_retention
 from soclake.operators.ingest import ingest_alerts
 from soclake.plans import jobs, queries
 from soclake.sources import writers
@@ -61,12 +62,14 @@ def test_appended_rows_are_written_once(spark, tmp_path):
     assert sorted(r.event_id for r in found.collect()) == ["a", "b", "c"]
 
 
-def test_audit_tiers_are_written_apart(spark, small_dir, tmp_path):
+def test_daily_retention_keeps_each_event_in_one_tier(spark, small_dir, tmp_path):
     trail = Tables(spark, small_dir).audit_trail
-    jobs.split_audit_log(spark, trail, str(tmp_path), "2026-03-29T00:00:00Z")
-    live, archive = (spark.read.parquet(f"{tmp_path}/audit/tier={t}") for t in ("live", "archive"))
-    assert live.union(archive.select(live.columns)).count() == trail.select("event_id").distinct().count()
-    assert live.filter("event_time < '2026-03-22'").isEmpty() and archive.filter("event_time >= '2026-03-22'").isEmpty()
+    days = ["2026-01-01", "2026-03-12", "2026-03-20", "2026-03-29"]
+    for since, day in (*zip(days, days[1:3]), (days[1], days[2]), (days[2], days[3])):  # one run is repeated; each gets some old events again
+        new = trail.where(f"event_time < '{day}' and (event_time >= '{since}' or hash(event_id) % 5 = 0)")
+        found = jobs.split_audit_log(spark, new, str(tmp_path), f"{day}T00:00:00Z")
+        expected = audit_retention(trail.where(f"event_time < '{day}'"), f"{day}T00:00:00Z").select("event_id", "event_day", "tier")
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_rejected_commands_are_written(spark, small_dir, tmp_path):

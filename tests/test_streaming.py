@@ -6,13 +6,17 @@ import tempfile
 import time
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from soclake.operators.incidents import apply_incident_commands
 from soclake.operators.intel import refresh_intel
 from soclake.plans import queries as Q
 from soclake.streaming.incident_stream import stream_incident_state
 from soclake.streaming.intel_stream import stream_intel_refresh
-from soclake.streaming.triage_stream import stream_dedup, stream_triage
+from soclake.sources import writers
+from soclake.streaming import triage_stream
+from soclake.streaming.triage_stream import stream_audit_events, stream_dedup, stream_dedup_windowed, stream_triage
 from tests.helpers import rows_of_spark
 
 
@@ -72,3 +76,45 @@ def test_stream_intel_refresh_equals_batch(spark, small_dir):
     got = stream_intel_refresh(spark, src, _root(), max_files_per_trigger=1)
     exp = refresh_intel(spark.read.parquet(f"{small_dir}/intel_responses.parquet"))
     assert rows_of_spark(got.select(*exp.columns)) == rows_of_spark(exp)
+
+
+def test_stream_audit_events_after_a_failure(spark, small_dir, monkeypatch):
+    src = _split(f"{small_dir}/alert_inbox.parquet", 3, "seq")
+    intel = spark.read.parquet(f"{small_dir}/intel_responses.parquet")
+    store = spark.read.parquet(f"{small_dir}/alert_store.parquet")
+    root, write = _root(), writers.write_batch
+
+    def breaks(df, path, batch_id, day_of=None):
+        """Fails in the second micro-batch, after half of its events."""
+        if path.endswith("audit_events") and batch_id == "1":
+            write(df.where("event_type < 'B'"), path, batch_id, day_of)
+            raise OSError("the disk is full")
+        write(df, path, batch_id, day_of)
+
+    monkeypatch.setattr(triage_stream.writers, "write_batch", breaks)
+    with pytest.raises(Exception, match="the disk is full"):
+        stream_audit_events(spark, src, intel, store, root, max_files_per_trigger=1)
+    tables = [writers.read_written(spark, f"{root}/{t}", finished_in=f"{root}/run_counts") for t in ("audit_events", "alerts", "incidents")]
+    events, alerts, incidents = ({r[0] for r in t.select("alert_id").collect()} for t in tables)
+    assert events == alerts == incidents != set()
+    assert len(events) < writers.read_written(spark, f"{root}/alerts").count()
+
+    monkeypatch.setattr(triage_stream.writers, "write_batch", write)
+    got = stream_audit_events(spark, src, intel, store, root, max_files_per_trigger=1)
+    exp = Q.audit_events(spark, small_dir)
+    assert rows_of_spark(got.select(*exp.columns)) == rows_of_spark(exp)
+
+
+def test_windowed_dedup_forgets_after_an_hour(spark):
+    # Made-up alerts: copies after 50 minutes, 3 hours and, much too late, at the end.
+    minutes = [("a", 0), ("b", 5), ("a", 50), ("c", 90), ("a", 230), ("c", 231), ("d", 232), ("e", 233), ("late", 10), ("f", 234)]
+    body = '{"alert_id":"%s","alert_type":"t","source_ip":"s"}'
+    rows = spark.createDataFrame([(i, m, body % k) for i, (k, m) in enumerate(minutes)], "seq long, m int, payload string").select(
+        "seq", (F.lit("2026-03-01 00:00:00").cast("timestamp") + F.make_dt_interval(mins="m")).alias("received_at"), "payload")
+    whole = tempfile.mkdtemp() + "/inbox"
+    rows.coalesce(1).write.parquet(whole)
+    root = _root()
+    found = stream_dedup_windowed(spark, _split(whole, 5, "seq"), root, max_files_per_trigger=1)
+    assert sorted(r.seq for r in found.collect()) == [0, 1, 3, 4, 5, 6, 7, 9]
+    state = spark.read.format("statestore").load(f"{root}/_checkpoints/windowed").select("key.alert_id").distinct()
+    assert {r.alert_id for r in state.collect()} == {"a", "c", "d", "e", "f"}
