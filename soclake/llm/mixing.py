@@ -1,7 +1,7 @@
 """Mixing documents so that domains get wanted shares of the tokens.
 
 A classifier learned from a labelled table gives each document a probability for every domain. Documents
-then get rates between 0 and 1 (the chance to be kept) whose expected tokens per domain come as close as
+then get rates (the chance to be kept, or how often to repeat them) whose expected tokens per domain come as close as
 possible to the targets, by projected gradient descent on the squared relative error. Each step reads one
 small written table and brings one number per domain to the driver.
 """
@@ -12,7 +12,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soclake.llm.staging import staged
@@ -64,51 +64,60 @@ class DomainModel:
 
 
 def fit_domains(texts: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", domain: str = "domain",
-                sample_rows: int = 4000, words: int = 150) -> DomainModel:
+                language: str | None = None, sample_rows: int = 4000, words: int = 300, least_gain: float = 4.0) -> DomainModel:
     """Learn domains from the texts whose keys the table ``labelled`` (``key``, ``domain``) lists.
 
-    Fits on at most ``sample_rows`` labelled rows, the lowest by a hash of the key, and keeps the ``words``
-    words that tell most about the domain. Rows with a null key or domain are left out; without any other, the
-    model has no domains.
+    Fits on at most ``sample_rows`` labelled rows, dealt evenly over domains and languages and chosen by a hash of the
+    key. Keeps for each language the ``words`` words that tell most about the domain; ``language`` names the column
+    of ``texts``, and without it all texts count as one language. Words with less than ``least_gain`` (half of the G
+    statistic) are left out, since among many words some reach that by chance. Rows with a null key or domain are left out;
+    without any other, the model has no domains.
     """
-    usable = labelled.where(F.col(key).isNotNull() & F.col(domain).isNotNull()).select(key, F.col(domain).cast("string").alias("domain"))
-    picked = usable.orderBy(F.xxhash64(F.col(key)), key, "domain").limit(sample_rows).collect()
+    spoken = F.coalesce(F.col(language).cast("string"), F.lit("")) if language else F.lit("")
+    usable = labelled.where(F.col(key).isNotNull() & F.col(domain).isNotNull()).select(key, F.col(domain).cast("string").alias("domain")).distinct()
+    usable = texts.groupBy(key).agg(F.min(spoken).alias("spoken")).join(usable, key).withColumn("mix", F.xxhash64(F.col(key)))
+    turn = F.row_number().over(Window.partitionBy("domain", "spoken").orderBy("mix", key))
+    picked = usable.withColumn("turn", turn).orderBy("turn", "mix", key, "domain").limit(sample_rows).select(key, "domain", "spoken").collect()
     if not picked:
         return DomainModel([], [], {})
-    of = texts.sparkSession.createDataFrame(picked, usable.schema)
+    of = texts.sparkSession.createDataFrame(picked, usable.select(key, "domain", "spoken").schema)
     rows = texts.where(F.col(key).isin([r[0] for r in picked])).select(key, _tokens(F.col(text)).alias("tokens")).join(F.broadcast(of), key)
-    seen = rows.select("domain", F.explode(_features("tokens")).alias("word"))
     sizes = {r[0]: r[1] for r in rows.groupBy("domain").count().collect()}
-    if not sizes:
-        return DomainModel([], [], {})
     names, total = sorted(sizes), sum(sizes.values())
-    n = [F.col(f"n{i}") for i in range(len(names))]
-    gain = reduce(Column.__add__, [
-        F.when(k > 0, k * F.log(k / (reduce(Column.__add__, n) * (sizes[d] / total)))).otherwise(0.0) for k, d in zip(n, names)])
-    counts = seen.groupBy("word").agg(*[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(names)])
-    best = counts.orderBy(F.desc(gain), "word").limit(words).collect()
+    of_domain = [(F.col("domain") == d, i) for i, d in enumerate(names)]
+    counts = rows.select("domain", "spoken", F.explode(_features("tokens")).alias("word")).groupBy("spoken", "word").agg(*[F.count(F.when(x, 1)).alias(f"n{i}") for x, i in of_domain])
+    texts_of = rows.groupBy("spoken").agg(*[F.count(F.when(x, 1)).alias(f"s{i}") for x, i in of_domain])
+    n, s = ([F.col(f"{c}{i}") for i in range(len(names))] for c in "ns")
+    gain = reduce(Column.__add__, [F.when(k > 0, k * F.log(k * reduce(Column.__add__, s) / (reduce(Column.__add__, n) * size))).otherwise(0.0) for k, size in zip(n, s)])
+    place = F.row_number().over(Window.partitionBy("spoken").orderBy(F.desc("gain"), "word"))
+    telling = counts.join(F.broadcast(texts_of), "spoken").withColumn("gain", gain).withColumn("place", place).where((F.col("place") <= words) & (F.col("gain") >= least_gain)).select("word").distinct()
+    best = counts.join(telling, "word").groupBy("word").agg(*[F.sum(k).alias(f"n{i}") for i, k in enumerate(n)]).orderBy("word").collect()
     chance = {r["word"]: [(r[f"n{i}"] + 0.5) / (sizes[d] + 1) for i, d in enumerate(names)] for r in best}
     return DomainModel(names, [math.log(sizes[d] / total) for d in names], {w: [math.log(x) for x in c] for w, c in chance.items()})
 
 
 def mixing_rates(df: DataFrame, model: DomainModel, targets: dict[str, float], key: str = "doc_id", text: str = "text",
-                 steps: int = 25, tolerance: float = 1e-4) -> DataFrame:
-    """``key``, n_tokens, p_<domain> for each domain, rate and kept for every row of ``df``.
+                 steps: int = 60, tolerance: float = 1e-4, most: float = 4.0) -> DataFrame:
+    """``key``, n_tokens, p_<domain> for each domain, rate, kept and copies for every row of ``df``.
 
-    ``targets`` gives the wanted share of each domain in all tokens of ``df``; a domain that is not named gets
-    none. A rate lies between 0 and 1, so a target above what a domain has keeps all of it. A row is kept
+    ``targets`` gives the wanted shares of the domains; one that is not named gets none. The domain with the largest
+    share is taken whole, and the others in proportion to it: rates above 1, up to ``most``, repeat scarce texts. ``copies``
+    says how often to take a row, and ``kept`` whether at all. A row is kept
     with the chance of its rate, drawn from a hash of its key: repeated runs, and rows that repeat a key,
     decide alike. A model without domains keeps all rows. Null and empty texts have no tokens and take the rate of the domain they resemble.
     """
     tokens = df.select(F.col(key), _tokens(F.col(text)).alias("tokens"))
     if not model.domains:
-        return tokens.select(key, F.size("tokens").cast("long").alias("n_tokens"), F.lit(1.0).alias("rate"), F.lit(True).alias("kept"))
+        return tokens.select(key, F.size("tokens").cast("long").alias("n_tokens"), F.lit(1.0).alias("rate"), F.lit(True).alias("kept"), F.lit(1).cast("long").alias("copies"))
     scored = staged(model.add_probabilities(tokens, "tokens").withColumn("n_tokens", F.size("tokens").cast("long")).drop("tokens"), "domains")
     p = [F.col(f"p{i}") for i in range(len(model.domains))]
     rate: Column = F.lit(1.0)
     sums = [F.sum(F.col("n_tokens") * x) for x in p]
     has = [x or 0.0 for x in scored.agg(*sums).first()]
-    wanted = [targets.get(d, 0.0) * sum(has) for d in model.domains]
+    shares = [targets.get(d, 0.0) for d in model.domains]
+    main = max(range(len(shares)), key=lambda i: shares[i])
+    supply = has[main] / shares[main] if shares[main] else 0.0
+    wanted = [share * supply for share in shares]
     before = None
     for _ in range(steps):
         now = [x or 0.0 for x in scored.agg(*[F.sum(F.col("n_tokens") * x * rate) for x in p]).first()]
@@ -116,6 +125,7 @@ def mixing_rates(df: DataFrame, model: DomainModel, targets: dict[str, float], k
             break
         before = now
         miss = [(a - b) / s if s else 0.0 for a, b, s in zip(now, wanted, has)]
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(1.0), rate - reduce(Column.__add__, [x * m for x, m in zip(p, miss)])))
+        rate = F.greatest(F.lit(0.0), F.least(F.lit(most), rate - reduce(Column.__add__, [x * m for x, m in zip(p, miss)])))
     drawn = F.pmod(F.xxhash64(F.col(key), F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
-    return scored.select(key, "n_tokens", *[x.alias(f"p_{d}") for x, d in zip(p, model.domains)], rate.alias("rate")).withColumn("kept", drawn < F.col("rate"))
+    return scored.select(key, "n_tokens", *[x.alias(f"p_{d}") for x, d in zip(p, model.domains)], rate.alias("rate")).withColumns(
+        {"kept": drawn < F.col("rate"), "copies": F.ceil(F.col("rate") - drawn)})

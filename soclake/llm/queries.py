@@ -53,7 +53,7 @@ def quality_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's chance to be kept so that good, poor and toxic text get their wanted shares."""
     docs = _documents(spark, tables_dir)
-    model = mixing.fit_domains(docs, quality_domains(spark, tables_dir))
+    model = mixing.fit_domains(docs, quality_domains(spark, tables_dir), language="lang")
     return mixing.mixing_rates(docs, model, DOMAIN_SHARES)
 
 
