@@ -8,11 +8,11 @@ small written table and brings one number per domain to the driver.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soclake.llm.staging import staged
@@ -20,6 +20,10 @@ from soclake.llm.staging import staged
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
 #: Stands among a text's features where most of its tokens repeat earlier ones.
 REPETITIVE = "\u0001repetitive"
+#: Stands among every text's features; it adds what is known before any word is read.
+START = "\u0001start"
+#: Longer words also count by this many first letters, since their endings vary.
+STEM = 5
 
 
 def _tokens(text: Column) -> Column:
@@ -28,94 +32,133 @@ def _tokens(text: Column) -> Column:
 
 
 def _features(tokens: str) -> Column:
-    """The distinct tokens of an array column, and whether they repeat a lot."""
+    """The distinct tokens of an array column, the beginnings of long ones, START, and whether they repeat a lot."""
     distinct = F.array_distinct(tokens)
-    return F.when(F.size(distinct) * 4 < F.size(tokens), F.array_append(distinct, F.lit(REPETITIVE))).otherwise(distinct)
+    stems = F.array_distinct(F.transform(F.filter(distinct, lambda w: F.length(w) > STEM), lambda w: F.concat(F.substring(w, 1, STEM), F.lit("-"))))
+    marks = F.when(F.size(distinct) * 4 < F.size(tokens), F.array(F.lit(START), F.lit(REPETITIVE))).otherwise(F.array(F.lit(START)))
+    return F.concat(distinct, stems, marks)
 
 
-def _adding(table: Column):
-    return lambda so_far, word: so_far + F.element_at(table, word)
+def _sum(columns: list[Column]) -> Column:
+    return reduce(Column.__add__, columns)
 
 
 @dataclass
 class DomainModel:
-    """A naive Bayes model over those of a few telling words that a document has.
+    """A logistic regression over which of a bounded number of telling words a document has.
 
-    ``start`` is the logarithm of each domain's share, and ``change`` what a word adds. Missing words say
-    nothing, so that texts in a language with few labels aren't judged by the words of another.
+    ``change`` says what a word adds to the logarithm of each domain's chance; every text has the word START.
     """
 
     domains: list[str]
-    start: list[float]
     change: dict[str, list[float]]
 
-    def add_probabilities(self, df: DataFrame, tokens: str) -> DataFrame:
-        """``df`` with p0, p1, ...: the probability of each domain, given the array column ``tokens``."""
-        known = F.array(*[F.lit(w) for w in self.change]) if self.change else F.array().cast("array<string>")
-        scored = df.withColumn("found", F.array_intersect(_features(tokens), known))
-        for i, begin in enumerate(self.start):
-            table = F.create_map(*[F.lit(x) for w, c in self.change.items() for x in (w, c[i])]) if self.change else F.create_map().cast("map<string,double>")
-            scored = scored.withColumn(f"s{i}", F.aggregate("found", F.lit(float(begin)), _adding(table)))
+    def probabilities(self, df: DataFrame, key: str, text: str) -> DataFrame:
+        """``key``, n_tokens, and p0, p1, ... (the probability of each domain) for every row of ``df``."""
+        table = df.sparkSession.createDataFrame([(w, *c) for w, c in self.change.items()], ", ".join(["word string", *[f"s{i} double" for i in range(len(self.domains))]]))
+        texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), _tokens(F.col(text)).alias("tokens"))
+        words = texts.select("row", "id", F.size("tokens").cast("long").alias("n_tokens"), F.explode(_features("tokens")).alias("word"))
         logs = [F.col(f"s{i}") for i in range(len(self.domains))]
-        top = F.greatest(*logs) if len(logs) > 1 else logs[0]
-        scored = scored.withColumn("top", top)
-        total = reduce(Column.__add__, [F.exp(x - F.col("top")) for x in logs])
-        return scored.withColumns({f"p{i}": F.exp(x - F.col("top")) / total for i, x in enumerate(logs)}).drop("found", "top", *[f"s{i}" for i in range(len(logs))])
+        scored = words.join(F.broadcast(table), "word").groupBy("row", "id", "n_tokens").agg(*[F.sum(x).alias(f"s{i}") for i, x in enumerate(logs)])
+        top = F.array_max(F.array(*logs))
+        return scored.select(F.col("id").alias(key), "n_tokens", *[(F.exp(x - top) / _sum([F.exp(y - top) for y in logs])).alias(f"p{i}") for i, x in enumerate(logs)])
+
+
+def _regression(has: np.ndarray, domain: np.ndarray, weight: np.ndarray, penalty: float, steps: int = 400) -> np.ndarray:
+    """[word, domain]: what each word adds, fitted by accelerated gradient descent with a step size for each word.
+
+    ``has`` says which texts (rows) have which words, the first being START, which alone has no ``penalty``.
+    """
+    decay = np.full((has.shape[1], 1), penalty)
+    decay[0] = 0.0
+    size = 0.5 * (has.T @ (weight * has.sum(axis=1)))[:, None] + decay
+    wanted, change = np.eye(domain.max() + 1)[domain], np.zeros((has.shape[1], domain.max() + 1))
+    ahead = change
+    for step in range(steps):
+        logs = has @ ahead
+        chance = np.exp(logs - logs.max(axis=1, keepdims=True))
+        chance /= chance.sum(axis=1, keepdims=True)
+        before, change = change, ahead - (has.T @ (weight[:, None] * (chance - wanted)) + decay * ahead) / size
+        ahead = change + step / (step + 3) * (change - before)
+    return change
 
 
 def fit_domains(texts: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", domain: str = "domain",
-                sample_rows: int = 4000, words: int = 150) -> DomainModel:
+                language: str | None = None, sample_rows: int = 4000, words: int = 200, least_gain: float = 6.0, penalty: float = 0.5) -> DomainModel:
     """Learn domains from the texts whose keys the table ``labelled`` (``key``, ``domain``) lists.
 
-    Fits on at most ``sample_rows`` labelled rows, the lowest by a hash of the key, and keeps the ``words``
-    words that tell most about the domain. Rows with a null key or domain are left out; without any other, the
-    model has no domains.
+    Fits on at most ``sample_rows`` labelled rows, dealt evenly over domains and languages, chosen by a hash of
+    the key, and weighted by their domain's share of the labels. ``language`` names the column of ``texts`` that tells
+    languages apart; without it, or where it is null, texts count as one language. Each language keeps the ``words``
+    words that tell most about the domain, if they reach ``least_gain`` (half of the G statistic), since some words
+    among many seem telling by chance. Rows with a null key or domain are left out; without any other, the model
+    has no domains.
     """
-    usable = labelled.where(F.col(key).isNotNull() & F.col(domain).isNotNull()).select(key, F.col(domain).cast("string").alias("domain"))
-    picked = usable.orderBy(F.xxhash64(F.col(key)), key, "domain").limit(sample_rows).collect()
+    spoken = F.coalesce(F.col(language).cast("string"), F.lit("")) if language else F.lit("")
+    usable = labelled.where(F.col(key).isNotNull() & F.col(domain).isNotNull()).select(F.col(key).alias("id"), F.col(domain).cast("string").alias("domain"))
+    known = texts.select(F.col(key).alias("id"), spoken.alias("spoken")).join(usable, "id").distinct()
+    turn = F.row_number().over(Window.partitionBy("domain", "spoken").orderBy(F.xxhash64("id"), "id"))
+    picked = known.withColumn("turn", turn).where(F.col("turn") <= sample_rows).orderBy("turn", F.xxhash64("id"), "id", "domain", "spoken").limit(sample_rows).drop("turn").collect()
     if not picked:
-        return DomainModel([], [], {})
-    of = texts.sparkSession.createDataFrame(picked, usable.schema)
-    rows = texts.where(F.col(key).isin([r[0] for r in picked])).select(key, _tokens(F.col(text)).alias("tokens")).join(F.broadcast(of), key)
-    seen = rows.select("domain", F.explode(_features("tokens")).alias("word"))
-    sizes = {r[0]: r[1] for r in rows.groupBy("domain").count().collect()}
-    if not sizes:
-        return DomainModel([], [], {})
-    names, total = sorted(sizes), sum(sizes.values())
+        return DomainModel([], {})
+    labels = {r[0]: r[1] for r in known.groupBy("domain").count().collect()}
+    names = sorted({r["domain"] for r in picked})
+    sample = texts.sparkSession.createDataFrame(picked, known.schema)
+    bodies = texts.where(F.col(key).isin(list({r["id"] for r in picked}))).select(F.col(key).alias("id"), spoken.alias("spoken"), _tokens(F.col(text)).alias("tokens"))
+    rows = staged(bodies.join(F.broadcast(sample), ["id", "spoken"]).dropDuplicates(["id", "domain", "spoken"]).select("id", "domain", "spoken", _features("tokens").alias("words")), "labelled_words")
+    per_domain = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(names)]
     n = [F.col(f"n{i}") for i in range(len(names))]
-    gain = reduce(Column.__add__, [
-        F.when(k > 0, k * F.log(k / (reduce(Column.__add__, n) * (sizes[d] / total)))).otherwise(0.0) for k, d in zip(n, names)])
-    counts = seen.groupBy("word").agg(*[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(names)])
-    best = counts.orderBy(F.desc(gain), "word").limit(words).collect()
-    chance = {r["word"]: [(r[f"n{i}"] + 0.5) / (sizes[d] + 1) for i, d in enumerate(names)] for r in best}
-    return DomainModel(names, [math.log(sizes[d] / total) for d in names], {w: [math.log(x) for x in c] for w, c in chance.items()})
+    sizes = rows.groupBy("spoken").agg(*per_domain).select("spoken", *[(x / _sum(n)).alias(f"e{i}") for i, x in enumerate(n)])
+    found = rows.select("id", "domain", "spoken", F.explode("words").alias("word"))
+    gain = _sum([F.when(x > 0, x * F.log(x / (_sum(n) * F.col(f"e{i}")))).otherwise(0.0) for i, x in enumerate(n)])
+    place = F.row_number().over(Window.partitionBy("spoken").orderBy(F.desc("gain"), "word"))
+    compared = found.where(F.col("word") != START).groupBy("spoken", "word").agg(*per_domain).join(F.broadcast(sizes), "spoken").withColumn("gain", gain)
+    telling = compared.where(F.col("gain") >= least_gain).withColumn("place", place).where(F.col("place") <= words)
+    chosen = [START, *sorted(r[0] for r in telling.select("word").distinct().collect())]
+    at = {w: i for i, w in enumerate(chosen)}
+    examples = rows.select("domain", F.array_intersect("words", F.array(*[F.lit(w) for w in chosen])).alias("words")).collect()
+    has = np.zeros((len(examples), len(chosen)))
+    for i, r in enumerate(examples):
+        has[i, [at[w] for w in r["words"]]] = 1.0
+    of = np.array([names.index(r["domain"]) for r in examples])
+    drawn = np.bincount(of, minlength=len(names))
+    weight = np.array([labels[d] for d in names]) / np.maximum(drawn, 1)
+    change = _regression(has, of, (weight * len(of) / (weight @ drawn))[of], penalty)
+    return DomainModel(names, {w: [float(x) for x in change[i]] for w, i in at.items()})
 
 
 def mixing_rates(df: DataFrame, model: DomainModel, targets: dict[str, float], key: str = "doc_id", text: str = "text",
-                 steps: int = 25, tolerance: float = 1e-4) -> DataFrame:
+                 steps: int = 60, tolerance: float = 1e-4) -> DataFrame:
     """``key``, n_tokens, p_<domain> for each domain, rate and kept for every row of ``df``.
 
     ``targets`` gives the wanted share of each domain in all tokens of ``df``; a domain that is not named gets
-    none. A rate lies between 0 and 1, so a target above what a domain has keeps all of it. A row is kept
-    with the chance of its rate, drawn from a hash of its key: repeated runs, and rows that repeat a key,
-    decide alike. A model without domains keeps all rows. Null and empty texts have no tokens and take the rate of the domain they resemble.
+    none. If the domain with the largest target holds less than that, all targets shrink alike, so that the kept
+    tokens still have the wanted shares. A rate lies between 0 and 1: of any other domain that holds less than its
+    target, everything is kept. A row is kept with the chance of its rate, drawn from a hash of its key: repeated
+    runs, and rows that repeat a key, decide alike. A model without domains keeps all rows. Null and empty texts have
+    no tokens and take the rate of the domain they resemble.
     """
-    tokens = df.select(F.col(key), _tokens(F.col(text)).alias("tokens"))
     if not model.domains:
-        return tokens.select(key, F.size("tokens").cast("long").alias("n_tokens"), F.lit(1.0).alias("rate"), F.lit(True).alias("kept"))
-    scored = staged(model.add_probabilities(tokens, "tokens").withColumn("n_tokens", F.size("tokens").cast("long")).drop("tokens"), "domains")
+        return df.select(key, F.size(_tokens(F.col(text))).cast("long").alias("n_tokens"), F.lit(1.0).alias("rate"), F.lit(True).alias("kept"))
+    scored = staged(model.probabilities(df, key, text), "domains")
     p = [F.col(f"p{i}") for i in range(len(model.domains))]
-    rate: Column = F.lit(1.0)
-    sums = [F.sum(F.col("n_tokens") * x) for x in p]
-    has = [x or 0.0 for x in scored.agg(*sums).first()]
-    wanted = [targets.get(d, 0.0) * sum(has) for d in model.domains]
-    before = None
+
+    def expected(rate: Column) -> list[float]:
+        return [x or 0.0 for x in scored.agg(*[F.sum(F.col("n_tokens") * x * rate) for x in p]).first()]
+
+    has = expected(F.lit(1.0))
+    shares = [targets.get(d, 0.0) for d in model.domains]
+    largest, held = max(zip(shares, has))
+    scale = min(sum(has), held / largest) if largest and held else sum(has)
+    wanted = [share * scale for share in shares]
+    # The sum of all gradients so far; rates are projected onto 0 to 1 anew from it in each step.
+    moved, now = [0.0] * len(p), has
     for _ in range(steps):
-        now = [x or 0.0 for x in scored.agg(*[F.sum(F.col("n_tokens") * x * rate) for x in p]).first()]
-        if before and max(abs(a - b) for a, b in zip(now, before)) <= tolerance * max(sum(has), 1.0):
-            break
-        before = now
         miss = [(a - b) / s if s else 0.0 for a, b, s in zip(now, wanted, has)]
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(1.0), rate - reduce(Column.__add__, [x * m for x, m in zip(p, miss)])))
+        moved = [m + x for m, x in zip(moved, miss)]
+        rate = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - _sum([x * m for x, m in zip(p, moved)])))
+        before, now = now, expected(rate)
+        if max(abs(a - b) for a, b in zip(now, before)) <= tolerance * sum(has):
+            break
     drawn = F.pmod(F.xxhash64(F.col(key), F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
     return scored.select(key, "n_tokens", *[x.alias(f"p_{d}") for x, d in zip(p, model.domains)], rate.alias("rate")).withColumn("kept", drawn < F.col("rate"))
