@@ -21,22 +21,31 @@ TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
 #: Stands among a text's features where most of its tokens repeat earlier ones.
 REPETITIVE = "\u0001repetitive"
 #: Stands among every text's features; it adds what is known before any word is read.
-START = "\u0001start"
-#: Longer words also count by this many first letters, since their endings vary.
+START = "\u0001any"
+#: Words of at least this length also count by their beginning, since endings vary. No token mixes
+#: letters with other characters, so none looks like a marked beginning.
 STEM = 5
+STEM_MARK = "\u0001begins"
 
 
-def _tokens(text: Column) -> Column:
-    """The lower-cased words and runs of other characters of a text; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0))
+def _with_features(texts: DataFrame, telling: list[str] | None = None) -> DataFrame:
+    """``texts`` with its column ``text`` replaced by n_tokens and words.
 
-
-def _features(tokens: str) -> Column:
-    """The distinct tokens of an array column, the beginnings of long ones, START, and whether they repeat a lot."""
-    distinct = F.array_distinct(tokens)
-    stems = F.array_distinct(F.transform(F.filter(distinct, lambda w: F.length(w) > STEM), lambda w: F.concat(F.substring(w, 1, STEM), F.lit("-"))))
-    marks = F.when(F.size(distinct) * 4 < F.size(tokens), F.array(F.lit(START), F.lit(REPETITIVE))).otherwise(F.array(F.lit(START)))
-    return F.concat(distinct, stems, marks)
+    ``words`` holds the distinct tokens (lower-cased words and runs of other characters; none for null), the
+    beginnings of long ones, START, and REPETITIVE where most tokens repeat; only those in ``telling``, if it is given.
+    """
+    tokens = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TOKEN), F.lit(0))
+    cut = texts.withColumn("tokens", tokens).withColumns({"n_tokens": F.size("tokens").cast("long"), "whole": F.array_distinct("tokens")})
+    cut = cut.withColumn("begun", F.transform("whole", lambda w: F.substring(w, 1, STEM)))
+    if telling is None:
+        whole, begun = F.col("whole"), F.array_distinct(F.filter("begun", lambda w: F.length(w) == STEM))
+    else:
+        none = F.array().cast("array<string>")
+        begun, whole = (F.array_intersect(c, F.array(*[F.lit(w) for w in known]) if known else none) for c, known in (
+            ("begun", [w.removesuffix(STEM_MARK) for w in telling if w.endswith(STEM_MARK)]), ("whole", [w for w in telling if not w.endswith(STEM_MARK)])))
+    marks = F.when(F.size("whole") * 4 < F.size("tokens"), F.array(F.lit(START), F.lit(REPETITIVE))).otherwise(F.array(F.lit(START)))
+    words = F.concat(whole, F.transform(begun, lambda w: F.concat(w, F.lit(STEM_MARK))), marks)
+    return cut.withColumn("words", words).drop("text", "tokens", "whole", "begun")
 
 
 def _sum(columns: list[Column]) -> Column:
@@ -56,8 +65,8 @@ class DomainModel:
     def probabilities(self, df: DataFrame, key: str, text: str) -> DataFrame:
         """``key``, n_tokens, and p0, p1, ... (the probability of each domain) for every row of ``df``."""
         table = df.sparkSession.createDataFrame([(w, *c) for w, c in self.change.items()], ", ".join(["word string", *[f"s{i} double" for i in range(len(self.domains))]]))
-        texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), _tokens(F.col(text)).alias("tokens"))
-        words = texts.select("row", "id", F.size("tokens").cast("long").alias("n_tokens"), F.explode(_features("tokens")).alias("word"))
+        texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
+        words = _with_features(texts, list(self.change)).select("row", "id", "n_tokens", F.explode("words").alias("word"))
         logs = [F.col(f"s{i}") for i in range(len(self.domains))]
         scored = words.join(F.broadcast(table), "word").groupBy("row", "id", "n_tokens").agg(*[F.sum(x).alias(f"s{i}") for i, x in enumerate(logs)])
         top = F.array_max(F.array(*logs))
@@ -104,8 +113,8 @@ def fit_domains(texts: DataFrame, labelled: DataFrame, key: str = "doc_id", text
     labels = {r[0]: r[1] for r in known.groupBy("domain").count().collect()}
     names = sorted({r["domain"] for r in picked})
     sample = texts.sparkSession.createDataFrame(picked, known.schema)
-    bodies = texts.where(F.col(key).isin(list({r["id"] for r in picked}))).select(F.col(key).alias("id"), spoken.alias("spoken"), _tokens(F.col(text)).alias("tokens"))
-    rows = staged(bodies.join(F.broadcast(sample), ["id", "spoken"]).dropDuplicates(["id", "domain", "spoken"]).select("id", "domain", "spoken", _features("tokens").alias("words")), "labelled_words")
+    bodies = texts.where(F.col(key).isin(list({r["id"] for r in picked}))).select(F.col(key).alias("id"), spoken.alias("spoken"), F.col(text).alias("text"))
+    rows = staged(_with_features(bodies.join(F.broadcast(sample), ["id", "spoken"]).dropDuplicates(["id", "domain", "spoken"])), "labelled_words")
     per_domain = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(names)]
     n = [F.col(f"n{i}") for i in range(len(names))]
     sizes = rows.groupBy("spoken").agg(*per_domain).select("spoken", *[(x / _sum(n)).alias(f"e{i}") for i, x in enumerate(n)])
@@ -139,7 +148,7 @@ def mixing_rates(df: DataFrame, model: DomainModel, targets: dict[str, float], k
     no tokens and take the rate of the domain they resemble.
     """
     if not model.domains:
-        return df.select(key, F.size(_tokens(F.col(text))).cast("long").alias("n_tokens"), F.lit(1.0).alias("rate"), F.lit(True).alias("kept"))
+        return _with_features(df.select(key, F.col(text).alias("text"))).select(key, "n_tokens", F.lit(1.0).alias("rate"), F.lit(True).alias("kept"))
     scored = staged(model.probabilities(df, key, text), "domains")
     p = [F.col(f"p{i}") for i in range(len(model.domains))]
 
