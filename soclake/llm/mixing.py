@@ -66,7 +66,8 @@ class DomainModel:
         """``key``, n_tokens, and p0, p1, ... (the probability of each domain) for every row of ``df``."""
         table = df.sparkSession.createDataFrame([(w, *c) for w, c in self.change.items()], ", ".join(["word string", *[f"s{i} double" for i in range(len(self.domains))]]))
         texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
-        words = _with_features(texts, list(self.change)).select("row", "id", "n_tokens", F.explode("words").alias("word"))
+        # Every text has START. Before explode, Spark would filter out empty arrays, and split each text again for that.
+        words = _with_features(texts, list(self.change)).select("row", "id", "n_tokens", F.explode_outer("words").alias("word"))
         logs = [F.col(f"s{i}") for i in range(len(self.domains))]
         scored = words.join(F.broadcast(table), "word").groupBy("row", "id", "n_tokens").agg(*[F.sum(x).alias(f"s{i}") for i, x in enumerate(logs)])
         top = F.array_max(F.array(*logs))

@@ -70,6 +70,12 @@ def test_mix_reaches_targets(spark, odd, empty):
     assert all(r.kept for r in mixing.mixing_rates(docs, none, {"good": 1.0}).collect())
 
 
+def test_texts_are_split_once(odd, capsys):
+    model = mixing.DomainModel(["good", "poor"], {mixing.START: [0.5, 0.0], "river": [1.0, 0.0]})
+    model.probabilities(odd, "doc_id", "text").explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
 def test_scarce_domain_shrinks_all_targets(spark):
     """Good text is a third of the tokens, so poor text shrinks with it until it is a tenth of what is kept."""
     kinds = ["the river stone", "buy now $$$", "buy later $$$"]
