@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from soclake.llm import language_id, language_model, mixing, packing
+from soclake.llm.words import word_keys
 from tests.llm.conftest import GERMAN, prose
 
 
@@ -43,6 +44,48 @@ def test_word_counts_and_likelihood(odd, odd_rows):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_pairs_of_rare_words_count(spark):
+    """Made-up names of two words; the model has symbols for neither."""
+    rows = [(i, f"{prose(i, 20)} first{i % 50} last{i % 50} {prose(i + 1000, 20)}") for i in range(400)]
+    tried = {1000: "the first7 last7 of", 1001: "the first7 last8 of"}
+    docs = spark.createDataFrame([*rows, *tried.items()], "doc_id long, text string").repartition(3)
+    found = [{r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 1000, vocabulary=8, cached=n).collect()} for n in (12, 1 << 18)]
+    for rows in found:
+        assert math.isclose(rows[1000].base_score, rows[1001].base_score)
+        assert rows[1000].score > rows[1001].score + 1
+    assert all(math.isclose(r.score, found[1][i].score, rel_tol=1e-6) for i, r in found[0].items())
+
+
+def test_scores_by_plain_counts(odd, odd_rows, monkeypatch):
+    """The mixture, computed anew from plain counts and the weights that were found."""
+    made = {}
+    for name in ("symbol_scores", "pair_weights"):
+        monkeypatch.setattr(language_model, name, lambda *a, name=name, find=getattr(language_model, name): made.setdefault(name, find(*a)))
+    find_words = language_model.FrequentWords.of
+    monkeypatch.setattr(language_model.FrequentWords, "of", lambda *a: made.setdefault("words", find_words(*a)))
+    found = language_model.score_texts(odd, F.col("doc_id") % 5 != 1, vocabulary=12, cached=20).collect()
+    model, weights, words = made["symbol_scores"], made["pair_weights"], made["words"]
+    symbols = dict(zip(words.keys.tolist(), words.symbols.tolist()))
+    end = int(language_model.END)
+    texts = {i: [end, *word_keys([(t or "").encode()])[0].tolist(), end] for i, t, _ in odd_rows}
+    learned = [texts[i] for i, _, _ in odd_rows if i % 5 != 1]
+    n, pairs = Counter(w for t in learned for w in t[1:]), Counter(p for t in learned for p in zip(t, t[1:]))
+    others = [k for w, k in n.items() if not symbols.get(w)]
+
+    def chance(before, word):
+        coarse = 10.0 ** model[symbols.get(before, 0), symbols.get(word, 0)]
+        if not symbols.get(word):
+            coarse *= (n[word] + 0.5) / (sum(others) + 0.5 * (len(others) + 1))
+        weight = weights[n[before].bit_length()]
+        return weight * pairs[before, word] / max(n[before], 1) + (1 - weight) * coarse
+
+    assert weights.max() > 0.1
+    for before in [*n, 0]:
+        assert math.isclose(sum(chance(before, w) for w in [*n, 1]), 1, rel_tol=1e-4)
+    for r in found:
+        assert math.isclose(r.score, sum(math.log10(chance(*p)) for p in zip(texts[r.doc_id], texts[r.doc_id][1:])), rel_tol=1e-4)
+
+
 def test_symbol_probabilities_sum_to_one():
     pairs = np.random.RandomState(1).poisson(2, (2, 9, 9))
     assert np.allclose((10.0 ** language_model.symbol_scores(pairs)).sum(axis=1), 1, atol=1e-5)
