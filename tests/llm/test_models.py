@@ -56,6 +56,22 @@ def test_pairs_of_rare_words_count(spark):
     assert all(math.isclose(r.score, found[1][i].score, rel_tol=1e-6) for i, r in found[0].items())
 
 
+def test_tables_of_pairs_stay_small(spark, monkeypatch):
+    """Made-up words in random order, so that nearly every pair is new; tables may take twice the room of the texts."""
+    pick = np.random.RandomState(3).randint(0, 5000, (400, 200))
+    docs = spark.createDataFrame([(i, " ".join(f"w{w * 7919 % 99991}" for w in ws)) for i, ws in enumerate(pick.tolist())], "doc_id long, text string").repartition(2)
+    written = []
+
+    def staged(df, name, stage=language_model.staged):
+        table = stage(df, name)
+        written.extend(os.path.getsize(f.removeprefix("file:")) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(language_model, "staged", staged)
+    assert language_model.score_texts(docs, F.col("doc_id") % 5 != 1, cached=1000).count() == 400
+    assert 0 < sum(written) < 2 * docs.agg(F.sum(F.length("text"))).first()[0]
+
+
 def test_scores_by_plain_counts(odd, odd_rows, monkeypatch):
     """The mixture, computed anew from plain counts and the weights that were found."""
     made = {}
